@@ -1,0 +1,69 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+
+def duck_frame(tables_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetch_df()
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float) and math.isnan(value):
+        return None
+    if isinstance(value, (np.floating,)):
+        return None if np.isnan(value) else float(value)
+    if isinstance(value, (np.integer,)):
+        return int(value)
+    if isinstance(value, (np.bool_,)):
+        return bool(value)
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    if isinstance(value, dt.datetime):
+        return value
+    if value is pd.NaT:
+        return None
+    return value
+
+
+def _rows(frame: pd.DataFrame) -> list[tuple]:
+    frame = frame.astype(object).where(pd.notna(frame), None) if len(frame) else frame
+    rows = [tuple(_norm(v) for v in row) for row in frame.itertuples(index=False, name=None)]
+    return sorted(rows, key=lambda r: tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in r))
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        return str(a)[:10] == str(b)[:10]
+    return a == b
+
+
+def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> None:
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    g, e = _rows(got), _rows(expected)
+    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
+    bad = [(x, y) for x, y in zip(g, e) if not all(_close(a, b, rel) for a, b in zip(x, y))]
+    assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"
