@@ -126,3 +126,20 @@ r(vertex, hops) AS (
   SELECT e.dst, r.hops + 1 FROM r JOIN e ON e.src = r.vertex WHERE r.hops < 60)
 SELECT vertex, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY vertex
 """
+
+
+FOLLOW_TSV_SCHEMA = "user_id bigint, follower_id bigint"
+# Hash buckets of the stored edge table; joins on follower_id read matching buckets without a shuffle.
+EDGE_BUCKETS = 16
+
+
+def load_follow_edges_tsv(spark: SparkSession, path: str, table: str, location: str, buckets: int = EDGE_BUCKETS) -> DataFrame:
+    """Read ``user_id<TAB>follower_id`` lines (empty follower = null) and store them
+    bucketed and sorted by follower, replacing an earlier table of that name."""
+    from tessera.sources.delimited import read_delimited
+
+    edges = read_delimited(spark, path, FOLLOW_TSV_SCHEMA)
+    edges.write.mode("overwrite").bucketBy(buckets, "follower_id").sortBy("follower_id").option(
+        "path", location
+    ).saveAsTable(table)
+    return spark.table(table)

@@ -47,6 +47,30 @@ def read_delimited(
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_tab_lines(spark: SparkSession, paths: str | Sequence[str], schema: str | StructType) -> DataFrame:
+    """Tab-separated lines split into the declared fields, empty fields kept as ``""``.
+
+    The CSV reader turns every empty unquoted field into null; this reader
+    keeps an empty string (a typed field that is empty or does not convert
+    is null).  The last field takes the rest of the line, further tabs
+    included.  ``_bad`` is true when a typed field's text does not convert.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    lines = spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)
+    parts = F.split(F.col("value"), "\t", len(schema.fields))
+    cols, bad = [], F.lit(False)
+    for i, field in enumerate(schema.fields):
+        raw = F.get(parts, i)
+        if isinstance(field.dataType, StringType):
+            cols.append(raw.alias(field.name))
+            continue
+        typed = raw.try_cast(field.dataType)
+        bad = bad | (typed.isNull() & raw.isNotNull() & (raw != ""))
+        cols.append(typed.alias(field.name))
+    return lines.select(*cols, bad.alias("_bad"))
+
+
 def read_positional_csv(
     spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
