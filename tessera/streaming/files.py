@@ -11,7 +11,8 @@ last committed batch and never counts a file twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -31,12 +32,34 @@ def file_stream(
     )
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Use ``n`` shuffle partitions while a query is planned and started.
+
+    A stateful stream fixes its number of state partitions when it first
+    starts (later restarts read it from the checkpoint), so a job whose
+    state has a known, small number of keys starts with that many.
+    """
+    if not n:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def drain(
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Run a stream over all files present now, batch by batch, and wait for it to stop."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    with shuffle_partitions(SparkSession.getActiveSession(), state_partitions):
+        query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.segments import mask_segments, parse_visits, segment_mask
+from tessera.functions.segments import SEGMENT_RULES, mask_segments, parse_visits, segment_mask
 from tessera.sources.topics import read_topics, write_topics
 from tessera.streaming.files import drain, file_stream, overwrite_each_batch
 
@@ -20,6 +20,8 @@ VISIT_SCHEMA = "line_id bigint, batch_no int, line string"
 # log2 of the sketch size: 2^14 buckets give a relative standard error of about 0.8%.
 SKETCH_LG_K = 14
 LINES_KEY = "__lines__"
+# The sketch jobs keep one state row per segment rule (plus one progress row).
+SKETCH_STATE_PARTITIONS = len(SEGMENT_RULES) + 1
 
 
 def _segment_rows(visits: DataFrame) -> DataFrame:
@@ -51,7 +53,11 @@ def segment_reach_stream(
     stream = file_stream(spark, source, VISIT_SCHEMA, files_per_batch=files_per_batch)
     result = exact_reach(stream) if exact else estimated_reach(stream)
     out = f"{work}/result"
-    drain(result.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)), f"{work}/checkpoint")
+    drain(
+        result.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
+        f"{work}/checkpoint",
+        state_partitions=None if exact else SKETCH_STATE_PARTITIONS,
+    )
     return spark.read.parquet(out)
 
 
@@ -124,6 +130,7 @@ def publish_segment_reach(spark: SparkSession, source: str, work: str, files_per
     drain(
         reach_with_progress(stream).writeStream.outputMode("complete").foreachBatch(publish_batch(topics)),
         f"{work}/checkpoint",
+        state_partitions=SKETCH_STATE_PARTITIONS,
     )
     return read_topics(spark, topics).select(
         "batch_no", "topic", F.col("value").cast("double").alias("users")
