@@ -76,6 +76,12 @@ def documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_copy(docs: DataFrame) -> DataFrame:
-    """Keep one row per ``document_id``; resent documents are identical copies."""
-    return docs.dropDuplicates(["document_id"])
+def one_copy(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per document, keeping ``document_id`` and ``columns``.
+
+    Resent documents are identical copies, so deduplicating the selected
+    columns together with the id is the same as keeping one copy per id;
+    ``distinct`` plans as a hash aggregate on those keys (partial
+    deduplication happens before the shuffle).
+    """
+    return docs.select("document_id", *[c for c in columns if c != "document_id"]).distinct()

@@ -15,6 +15,7 @@ work is one emptiness check per level.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,14 @@ def breadth_first(
     )
     if target is not None and source == target:
         return SearchResult(level, True)
-    visited = level.select("vertex", "hops").checkpoint()
+    # Every level is checkpointed once; the visited set is the union of those
+    # checkpoints, so its lineage stays shallow without being rewritten per level.
+    levels = [level.select("vertex", "hops").checkpoint()]
     hops = 0
     try:
         while max_hops is None or hops < max_hops:
             hops += 1
+            visited = reduce(DataFrame.unionByName, levels)
             step = level.join(edges, level["vertex"] == edges["src"]).select(
                 F.col("dst").alias("vertex"),
                 *([F.array_append("path", F.col("dst")).alias("path")] if with_paths else []),
@@ -88,10 +92,10 @@ def breadth_first(
             if target is not None:
                 hit = level.where(F.col("vertex") == target)
                 if not hit.isEmpty():
-                    return SearchResult(hit.checkpoint(), True)
-            visited = visited.unionByName(level.select("vertex", "hops")).checkpoint()
+                    return SearchResult(hit, True)
+            levels.append(level.select("vertex", "hops"))
     finally:
         edges.unpersist()
     if target is not None:
         return SearchResult(level.limit(0), False)
-    return SearchResult(visited, True)
+    return SearchResult(reduce(DataFrame.unionByName, levels), True)

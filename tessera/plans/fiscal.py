@@ -295,7 +295,7 @@ def register_transition_violations(docs: DataFrame, chunk_ms: int = MS_PER_HOUR)
     Judged in the register's own order (issue time, then ``document_id``),
     over one copy of each document with a known issue time.
     """
-    rows = one_copy(docs).where(
+    rows = one_copy(docs, ["kkt_reg_id", "inn", "subtype", "ts_ms"]).where(
         F.col("subtype").isin(SHIFT_EVENTS) & F.col("ts_ms").isNotNull()
     )
     paired = with_neighbour(
@@ -356,7 +356,7 @@ def taxpayer_summary(docs: DataFrame) -> DataFrame:
     """Documents, receipts, receipt total and distinct registers per taxpayer."""
     receipt = F.col("subtype") == RECEIPT
     return (
-        one_copy(docs)
+        one_copy(docs, ["inn", "subtype", "amount", "kkt_reg_id"])
         .where(F.col("inn").isNotNull())
         .groupBy("inn")
         .agg(
@@ -386,7 +386,7 @@ def register_shift_totals(docs: DataFrame) -> DataFrame:
     """Per register and shift: open and close times, receipts and their sum."""
     subtype = F.col("subtype")
     return (
-        one_copy(docs)
+        one_copy(docs, ["kkt_reg_id", "shift_number", "subtype", "ts_ms", "amount"])
         .where(F.col("shift_number").isNotNull())
         .groupBy("kkt_reg_id", "shift_number")
         .agg(
@@ -414,7 +414,8 @@ def run_register_shift_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _receipts_by_taxpayer(docs: DataFrame) -> DataFrame:
-    return one_copy(docs).where((F.col("subtype") == RECEIPT) & F.col("inn").isNotNull())
+    columns = ["inn", "subtype", "amount", "nds18", "nds10", "cash", "ecash"]
+    return one_copy(docs, columns).where((F.col("subtype") == RECEIPT) & F.col("inn").isNotNull())
 
 
 def vat_by_taxpayer(docs: DataFrame) -> DataFrame:
@@ -466,7 +467,9 @@ def run_payment_mix_by_taxpayer(spark: SparkSession, tables_dir: str) -> DataFra
 
 def hourly_receipt_profile(docs: DataFrame) -> DataFrame:
     """Receipts, total and mean amount per UTC hour of the day."""
-    rows = one_copy(docs).where((F.col("subtype") == RECEIPT) & F.col("ts_ms").isNotNull())
+    rows = one_copy(docs, ["subtype", "ts_ms", "amount"]).where(
+        (F.col("subtype") == RECEIPT) & F.col("ts_ms").isNotNull()
+    )
     return rows.groupBy(utc_hour(F.col("ts_ms")).alias("hour")).agg(
         F.count("*").alias("receipts"),
         F.sum("amount").alias("total"),
@@ -527,7 +530,7 @@ def late_fiscal_documents(docs: DataFrame, threshold_ms: int = LATE_THRESHOLD_MS
     """Documents that arrived more than ``threshold_ms`` after issue."""
     delay = F.col("received_ms") - F.col("ts_ms")
     return (
-        one_copy(docs)
+        one_copy(docs, ["kkt_reg_id", "ts_ms", "received_ms"])
         .select(
             "document_id",
             "kkt_reg_id",
