@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.segments import mask_segments, parse_visits, segment_mask
+from tessera.functions.user_agents import browser_family, device_family, os_family
 from tessera.sources.tables import read_table
 
 # Relative standard error of the sketch-based estimates.
@@ -133,3 +134,52 @@ FROM p WHERE len(parts) <> 2 OR parts[1] = ''
 
 def run_malformed_visit_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_visit_lines(visit_lines(spark, tables_dir))
+
+
+# Segments judged on parsed families: (segment, family column, word it must contain, bit).
+FAMILY_SEGMENTS = [
+    ("seg_firefox", "browser_family", "firefox", 1),
+    ("seg_windows", "os_family", "windows", 2),
+    ("seg_iphone", "device_family", "iphone", 4),
+]
+
+
+def visitor_families(lines: DataFrame) -> DataFrame:
+    """Valid visits with their browser, OS and device families."""
+    agent = F.col("agent")
+    return (
+        parse_visits(lines)
+        .where(F.col("problem").isNull())
+        .select(
+            "batch_no",
+            "uid",
+            browser_family(agent).alias("browser_family"),
+            os_family(agent).alias("os_family"),
+            device_family(agent).alias("device_family"),
+        )
+    )
+
+
+def segment_reach_parsed_families(lines: DataFrame) -> DataFrame:
+    """Distinct visitors per segment when the segment word must appear in the
+    parsed family (browser for Firefox, OS for Windows, device for iPhone)
+    rather than anywhere in the raw agent string."""
+    families = visitor_families(lines)
+    tagged = families.select(
+        "uid",
+        F.explode(
+            F.array_compact(
+                F.array(
+                    *[
+                        F.when(F.lower(F.col(column)).contains(word), F.lit(name))
+                        for name, column, word, _ in FAMILY_SEGMENTS
+                    ]
+                )
+            )
+        ).alias("segment"),
+    )
+    return tagged.groupBy("segment").agg(F.countDistinct("uid").alias("users"))
+
+
+def run_segment_reach_parsed_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_reach_parsed_families(visit_lines(spark, tables_dir))

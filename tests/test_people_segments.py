@@ -64,3 +64,38 @@ def test_small_visit_batches(spark):
     assert reach == {"seg_windows": 3, "seg_firefox": 1, "seg_iphone": 1}
     first = {r.segment: r.users for r in segments.segment_reach(lines.where("batch_no = 0")).collect()}
     assert first == {"seg_windows": 2, "seg_firefox": 1}
+
+
+def test_parsed_families_follow_the_product_not_the_raw_text(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.user_agents import browser_family, device_family, os_family
+
+    agents = {
+        "Mozilla/5.0 (iPhone; CPU iPhone OS 11_0 like Mac OS X) FxiOS/93.0 Mobile/15E148 Safari/605.1.15": ("Firefox iOS", "iOS", "iPhone"),
+        "Mozilla/5.0 (Windows NT 10.0; rv:103.0) Gecko/20100101 Firefox/103.0": ("Firefox", "Windows", "Other"),
+        "Mozilla/5.0 (Linux; Android 12; K) AppleWebKit/537.36 Chrome/113.0 Mobile Safari/537.36": ("Chrome Mobile", "Android", "Other"),
+        "Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15_7) AppleWebKit/605.1.15 Version/17.1 Safari/605.1.15": ("Safari", "Mac OS X", "Other"),
+        "quarrybot/2.1 (+crawler; contact ops desk)": ("Other", "Other", "Spider"),
+        "MOZILLA/5.0 (WINDOWS NT 10.0) FIREFOX/103.0": ("Other", "Other", "Other"),
+    }
+    df = spark.createDataFrame([(a,) for a in agents], "agent string")
+    got = {
+        r.agent: (r.b, r.o, r.d)
+        for r in df.select("agent", browser_family(F.col("agent")).alias("b"), os_family(F.col("agent")).alias("o"),
+                           device_family(F.col("agent")).alias("d")).collect()
+    }
+    assert got == agents
+
+
+def test_parsed_family_reach_counts_firefox_on_ios(spark):
+    lines = spark.createDataFrame(
+        [(1, 0, "u1\tMozilla/5.0 (iPhone; CPU iPhone OS 11_0 like Mac OS X) FxiOS/93.0 Mobile/15E148 Safari/605.1.15"),
+         (2, 0, "u2\tMozilla/5.0 (Windows NT 10.0; rv:103.0) Gecko/20100101 Firefox/103.0"),
+         (3, 1, "u2\tbroken")],
+        "line_id bigint, batch_no int, line string",
+    )
+    parsed = {r.segment: r.users for r in segments.segment_reach_parsed_families(lines).collect()}
+    raw = {r.segment: r.users for r in segments.segment_reach(lines).collect()}
+    assert parsed == {"seg_firefox": 2, "seg_windows": 1, "seg_iphone": 1}
+    assert raw == {"seg_firefox": 1, "seg_windows": 1, "seg_iphone": 1}
