@@ -68,9 +68,16 @@ def load_people(spark: SparkSession, raw: DataFrame, table: str, quarantine: str
     return spark.table(table).select("name", "age")
 
 
+def _people_table(spark: SparkSession, work: str) -> str:
+    """A new table name in a database located under ``work``."""
+    database = f"people_db_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work}/warehouse'")
+    return f"{database}.people"
+
+
 def run_validated_roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_dir(spark, "roster")
-    table = f"people_{uuid.uuid4().hex[:12]}"
+    table = _people_table(spark, work)
     create_people_table(spark, table, f"{work}/people")
     return load_people(spark, roster(spark, tables_dir), table, f"{work}/rejects")
 
@@ -120,7 +127,7 @@ def export_people_json(spark: SparkSession, people: DataFrame, path: str) -> Dat
 
 def run_export_roster_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_dir(spark, "roster_json")
-    table = f"people_{uuid.uuid4().hex[:12]}"
+    table = _people_table(spark, work)
     create_people_table(spark, table, f"{work}/people")
     loaded = load_people(spark, roster(spark, tables_dir), table)
     return export_people_json(spark, loaded, f"{work}/json")
