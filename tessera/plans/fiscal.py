@@ -11,7 +11,7 @@ Scale notes: aggregations rely on map-side partial aggregation, so a taxpayer
 that issues a large share of all documents costs one partial row per task,
 not a straggler.  Order-dependent jobs (adjacent events, open-shift state) go
 through :mod:`tessera.operators.ordered`, which splits a taxpayer's history
-into hourly chunks instead of sorting it in one task.
+into one-minute chunks instead of sorting it in one task.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tessera.functions.fiscal import (
     CLOSE_SHIFT,
     KNOWN_SUBTYPES,
-    MS_PER_HOUR,
     OPEN_SHIFT,
     RECEIPT,
     clock_ms,
@@ -48,8 +47,17 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(read_table(spark, tables_dir, "fiscal_docs"))
 
 
-def _time_chunk(chunk_ms: int = MS_PER_HOUR):
-    return F.floor(F.col("ts_ms") / chunk_ms)
+# Sequence chunks: one minute of issue time; rows without a time are chunked by blocks
+# of document ids, below every timed chunk (they sort first).
+CHUNK_MS = 60_000
+UNTIMED_IDS_PER_CHUNK = 1_000_000
+_UNTIMED_BASE = -(2**61)
+
+
+def _time_chunk(chunk_ms: int = CHUNK_MS):
+    """A chunk number that never decreases along (issue time nulls first, document id)."""
+    untimed = F.lit(_UNTIMED_BASE) + F.floor(F.col("document_id") / UNTIMED_IDS_PER_CHUNK)
+    return F.when(F.col("ts_ms").isNull(), untimed).otherwise(F.floor(F.col("ts_ms") / chunk_ms))
 
 
 # --------------------------------------------------------------------------- top taxpayers
@@ -205,7 +213,7 @@ def transition_violators(
     docs: DataFrame,
     forbidden: Sequence[tuple[str, str]] = DEFAULT_FORBIDDEN,
     k: int = 50,
-    chunk_ms: int = MS_PER_HOUR,
+    chunk_ms: int = CHUNK_MS,
 ) -> DataFrame:
     """Taxpayers with a forbidden pair of adjacent events, and how many.
 
@@ -251,7 +259,7 @@ def run_transition_violators_wide(spark: SparkSession, tables_dir: str) -> DataF
     return transition_violators(feed(spark, tables_dir), forbidden=WIDE_FORBIDDEN)
 
 
-def receipts_outside_shift(docs: DataFrame, k: int = 50, chunk_ms: int = MS_PER_HOUR) -> DataFrame:
+def receipts_outside_shift(docs: DataFrame, k: int = 50, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Per taxpayer, receipts issued while no shift was open.
 
     A receipt is outside a shift when the latest earlier shift event of its
@@ -289,7 +297,7 @@ def run_receipts_outside_shift(spark: SparkSession, tables_dir: str) -> DataFram
     return receipts_outside_shift(feed(spark, tables_dir))
 
 
-def register_transition_violations(docs: DataFrame, chunk_ms: int = MS_PER_HOUR) -> DataFrame:
+def register_transition_violations(docs: DataFrame, chunk_ms: int = CHUNK_MS) -> DataFrame:
     """Per register, receipts issued directly after a shift close.
 
     Judged in the register's own order (issue time, then ``document_id``),
