@@ -602,3 +602,63 @@ UNION ALL SELECT 'repeated_row', CAST(count(*) - count(DISTINCT document_id) AS
 
 def run_fiscal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fiscal_quality_report(read_table(spark, tables_dir, "fiscal_docs"))
+
+
+# --------------------------------------------------------------------------- added checks
+
+# A receipt is an outlier when its amount is at least this many times its taxpayer's median.
+OUTLIER_FACTOR = 100
+# Accuracy of the approximate median (rank error about 1 / accuracy).
+MEDIAN_ACCURACY = 10_000
+
+
+def receipt_amount_outliers(
+    docs: DataFrame, factor: int = OUTLIER_FACTOR, accuracy: int = MEDIAN_ACCURACY
+) -> DataFrame:
+    """Receipts whose amount is at least ``factor`` times the taxpayer's median receipt.
+
+    Catches amounts entered in the wrong unit (a thousand times too large).
+    The median comes from ``percentile_approx``, a fixed-size sketch per
+    taxpayer, so a taxpayer with a huge share of receipts costs no more
+    memory than a small one; the join back to the receipts is an equi-join
+    on the taxpayer (one median row per taxpayer).
+    """
+    receipts = one_copy(docs, ["inn", "subtype", "amount"]).where(
+        (F.col("subtype") == RECEIPT) & F.col("inn").isNotNull() & F.col("amount").isNotNull()
+    )
+    medians = receipts.groupBy("inn").agg(
+        F.percentile_approx("amount", 0.5, accuracy).alias("median_amount")
+    )
+    flagged = receipts.join(medians, "inn").where(
+        (F.col("median_amount") > 0) & (F.col("amount") >= F.col("median_amount") * factor)
+    )
+    return flagged.select("document_id", "inn", "amount", "median_amount")
+
+
+def run_receipt_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receipt_amount_outliers(feed(spark, tables_dir))
+
+
+def shifts_without_open(docs: DataFrame) -> DataFrame:
+    """Register shifts that took receipts but have no shift-opening document."""
+    totals = register_shift_totals(docs)
+    return totals.where(F.col("opened_ms").isNull() & (F.col("receipts") > 0)).select(
+        "kkt_reg_id", "shift_number", "receipts", "total"
+    )
+
+
+SHIFTS_WITHOUT_OPEN_SQL = """
+WITH u AS (SELECT DISTINCT ON (document_id) * FROM fiscal_docs),
+s AS (
+  SELECT kkt_reg_id, content.shift_number AS shift_number,
+         count(*) FILTER (WHERE subtype = 'openShift') AS opens,
+         CAST(count(*) FILTER (WHERE subtype = 'receipt') AS BIGINT) AS receipts,
+         CAST(sum(CASE WHEN subtype = 'receipt' THEN content.total_sum END) AS BIGINT) AS total,
+         min(CASE WHEN subtype = 'openShift' THEN content.date_time['$date'] END) AS opened_ms
+  FROM u WHERE content.shift_number IS NOT NULL GROUP BY 1, 2)
+SELECT kkt_reg_id, shift_number, receipts, total FROM s WHERE opened_ms IS NULL AND receipts > 0
+"""
+
+
+def run_shifts_without_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts_without_open(feed(spark, tables_dir))

@@ -40,3 +40,29 @@ def test_matches_reference_sql(spark, name, run, sql, folder):
 
     tables = f"{conftest.DATA_ROOT}/{folder}"
     assert_same_rows(run(spark, tables), duck_frame(tables, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_shifts_without_open_match_sql(spark, folder):
+    import conftest
+
+    tables = f"{conftest.DATA_ROOT}/{folder}"
+    assert_same_rows(fiscal.run_shifts_without_open(spark, tables), duck_frame(tables, fiscal.SHIFTS_WITHOUT_OPEN_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_amount_outliers_agree_with_exact_medians(spark, folder):
+    import conftest
+
+    tables = f"{conftest.DATA_ROOT}/{folder}"
+    got = {r.document_id for r in fiscal.run_receipt_amount_outliers(spark, tables).collect()}
+    exact = duck_frame(
+        tables,
+        """WITH u AS (SELECT DISTINCT ON (document_id) * FROM fiscal_docs),
+        r AS (SELECT document_id, content.user_inn AS inn, content.total_sum AS amount FROM u
+              WHERE subtype = 'receipt' AND content.user_inn IS NOT NULL AND content.total_sum IS NOT NULL),
+        m AS (SELECT inn, quantile_disc(amount, 0.5) AS med FROM r GROUP BY inn)
+        SELECT document_id FROM r JOIN m USING (inn) WHERE med > 0 AND amount >= 100 * med""",
+    )
+    assert got == set(int(x) for x in exact["document_id"])
+    assert got
