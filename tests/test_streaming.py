@@ -103,3 +103,41 @@ def test_fiscal_streams_count_resent_documents_once(spark, work):
     assert sorted(tuple(r) for r in totals.collect()) == [("A", 2, 100), ("B", 1, 5)]
     table = fiscal_stream.fiscal_docs_stream_dedup(spark, f"{work}/in", schema, f"{work}/table", f"{work}/ck")
     assert sorted(r.document_id for r in table.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_fiscal_dedup_resumes_after_a_stop(spark, work):
+    rows = [
+        (1, "receipt", "A", 100, 0), (2, "receipt", "A", 5, 0),
+        (1, "receipt", "A", 100, 1), (3, "closeShift", "A", None, 1),
+        (2, "receipt", "A", 5, 2), (4, "receipt", "B", 7, 2),
+    ]
+    docs = _docs(spark, rows)
+    append_batches(docs, f"{work}/in", "batch", batches=[0, 1])
+    schema = spark.read.parquet(f"{work}/in").schema
+    first = fiscal_stream.fiscal_docs_stream_dedup(spark, f"{work}/in", schema, f"{work}/table", f"{work}/ck")
+    assert sorted(r.document_id for r in first.collect()) == [1, 2, 3]
+    append_batches(docs, f"{work}/in", "batch", batches=[2])
+    again = fiscal_stream.fiscal_docs_stream_dedup(spark, f"{work}/in", schema, f"{work}/table", f"{work}/ck")
+    assert sorted(r.document_id for r in again.collect()) == [1, 2, 3, 4]
+
+
+def test_friend_stream_resumes_without_counting_a_batch_twice(spark, work):
+    lists = spark.createDataFrame(
+        [(2, [100, 101], 0), (10, [100, 101], 0), (2, [200], 1), (10, [200], 1)],
+        "user_id bigint, friends array<bigint>, batch_no int",
+    )
+    append_batches(lists, f"{work}/in", "batch_no", batches=[0])
+    assert [tuple(r) for r in friends_stream.common_friends_stream(spark, f"{work}/in", f"{work}/f").collect()] == [(2, 2, 10)]
+    append_batches(lists, f"{work}/in", "batch_no", batches=[1])
+    assert [tuple(r) for r in friends_stream.common_friends_stream(spark, f"{work}/in", f"{work}/f").collect()] == [(3, 2, 10)]
+
+
+def test_republishing_a_batch_replaces_its_messages(spark, work):
+    from tessera.sources.topics import read_topics, write_topics
+
+    messages = spark.createDataFrame([(0, "seg_a", "1"), (0, "seg_b", "2")], "batch_no int, topic string, value string")
+    write_topics(messages, f"{work}/topics")
+    write_topics(messages, f"{work}/topics")
+    write_topics(spark.createDataFrame([(1, "seg_a", "3")], "batch_no int, topic string, value string"), f"{work}/topics")
+    got = sorted(tuple(r) for r in read_topics(spark, f"{work}/topics").select("batch_no", "topic", "value").collect())
+    assert got == [(0, "seg_a", "1"), (0, "seg_b", "2"), (1, "seg_a", "3")]
