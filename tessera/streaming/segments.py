@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.segments import SEGMENT_RULES, mask_segments, parse_visits, segment_mask
 from tessera.sources.topics import read_topics, write_topics
-from tessera.streaming.files import drain, file_stream, overwrite_each_batch
+from tessera.streaming.files import drain, file_stream, overwrite_each_batch, write_per_epoch
 
 VISIT_SCHEMA = "line_id bigint, batch_no int, line string"
 # log2 of the sketch size: 2^14 buckets give a relative standard error of about 0.8%.
@@ -36,10 +36,9 @@ def estimated_reach(stream: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return sketches.select("segment", F.hll_sketch_estimate("sketch").cast("double").alias("users"))
 
 
-def exact_reach(stream: DataFrame) -> DataFrame:
-    """Streaming ``segment, users`` counting each ``(segment, uid)`` once across batches."""
-    pairs = _segment_rows(stream).select("segment", "uid").dropDuplicates(["segment", "uid"])
-    return pairs.groupBy("segment").agg(F.count("*").alias("users"))
+def new_pairs(stream: DataFrame) -> DataFrame:
+    """Streaming ``(segment, uid)`` pairs, each emitted once: in the batch where it first appears."""
+    return _segment_rows(stream).select("segment", "uid").dropDuplicates(["segment", "uid"])
 
 
 def segment_reach_stream(
@@ -47,16 +46,29 @@ def segment_reach_stream(
 ) -> DataFrame:
     """Drain the visit files in ``source`` and return the final per-segment counts.
 
-    The result table under ``work`` is replaced after every batch with the
-    whole running result; the checkpoint under ``work`` makes a rerun resume.
+    Estimated: one sketch per segment in streaming state, and the whole
+    running result replaces the result table after every batch.  Exact: the
+    only state is the set of ``(segment, uid)`` pairs seen; each batch writes
+    how many new pairs it found per segment to its own epoch folder, and the
+    running count is the sum over those folders.  Either way the checkpoint
+    under ``work`` makes a rerun resume where the last one stopped.
     """
     stream = file_stream(spark, source, VISIT_SCHEMA, files_per_batch=files_per_batch)
-    result = exact_reach(stream) if exact else estimated_reach(stream)
+    if exact:
+        deltas = f"{work}/deltas"
+        sink = write_per_epoch(deltas)
+
+        def count_new(batch: DataFrame, epoch: int) -> None:
+            sink(batch.groupBy("segment").agg(F.count("*").alias("users")), epoch)
+
+        drain(new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new), f"{work}/checkpoint")
+        counted = spark.read.schema("segment string, users bigint, epoch int").parquet(deltas)
+        return counted.groupBy("segment").agg(F.sum("users").alias("users"))
     out = f"{work}/result"
     drain(
-        result.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
+        estimated_reach(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
         f"{work}/checkpoint",
-        state_partitions=None if exact else SKETCH_STATE_PARTITIONS,
+        state_partitions=SKETCH_STATE_PARTITIONS,
     )
     return spark.read.parquet(out)
 
