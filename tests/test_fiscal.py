@@ -1,5 +1,5 @@
 import pytest
-from oracle import assert_same_rows, duck_frame
+from sqlcheck import assert_same_rows, duck_frame
 
 from tessera.plans import fiscal
 

@@ -1,6 +1,6 @@
 import conftest
 import pytest
-from oracle import assert_same_rows, duck_frame
+from sqlcheck import assert_same_rows, duck_frame
 
 from tessera.operators.pairs import shared_member_counts
 from tessera.plans import friends, graph
