@@ -8,18 +8,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Target size of one shuffle partition and one file split; large enough to keep task
+# overhead small, small enough to sort and aggregate in executor memory without spilling much.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job reading ``input_bytes``: about one per ``target_bytes``.
+
+    This is the starting number; adaptive execution coalesces partitions
+    that turn out small and splits skewed join partitions.
+    """
+    return max(1, -(-input_bytes // target_bytes))
+
+
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "tessera",
     shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
-    On a cluster ``master`` should come from spark-submit; pass ``None`` to
-    leave it unset.  ``shuffle_partitions`` should be sized so that one
-    shuffle partition is a few hundred MB at the target data volume; AQE then
-    coalesces small partitions and splits skewed join partitions at runtime.
+    On a cluster leave ``master`` to spark-submit (pass ``None``) and size
+    ``shuffle_partitions`` with :func:`shuffle_partitions_for`.  Adaptive
+    execution then coalesces small partitions towards
+    ``TARGET_PARTITION_BYTES`` and splits skewed join partitions at runtime.
+    ``rocksdb_state`` keeps streaming state (deduplication sets, per-key
+    totals) in RocksDB, off the JVM heap, which large streams need.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,11 +45,17 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -57,3 +57,12 @@ def test_neighbours_and_carry_match_brute_force(spark, seed, chunking):
     assert {r.id: (r.previous.id if r.previous else None) for r in got_prev.collect()} == prev
     assert {r.id: r.state for r in got_carry.collect()} == carried
     assert got_next.columns == df.columns + ["next"]
+
+
+def test_partition_sizing():
+    from tessera.session import TARGET_PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 1
+    assert shuffle_partitions_for(TARGET_PARTITION_BYTES) == 1
+    assert shuffle_partitions_for(TARGET_PARTITION_BYTES + 1) == 2
+    assert shuffle_partitions_for(100 * 2**40) == 409600
