@@ -51,14 +51,32 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """Partitions for a stream's state and per-batch shuffles.
+
+    Every micro-batch visits every state partition, and adaptive execution
+    does not coalesce partitions inside a streaming batch, so more partitions
+    than task slots only add per-batch overhead: use the smaller of the
+    session's shuffle partitions and the cluster's task slots.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), slots))
+
+
 def drain(
     writer: DataStreamWriter, checkpoint: str, name: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Run a stream over all files present now, batch by batch, and wait for it to stop."""
+    """Run a stream over all files present now, batch by batch, and wait for it to stop.
+
+    ``state_partitions`` applies when the query first starts (see
+    :func:`default_state_partitions`); a resumed query keeps the number
+    recorded in its checkpoint.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    with shuffle_partitions(SparkSession.getActiveSession(), state_partitions):
+    spark = SparkSession.getActiveSession()
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
         query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
