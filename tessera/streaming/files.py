@@ -34,11 +34,13 @@ def file_stream(
 
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Use ``n`` shuffle partitions while a query is planned and started.
+    """Use ``n`` shuffle partitions for the duration of the block.
 
     A stateful stream fixes its number of state partitions when it first
-    starts (later restarts read it from the checkpoint), so a job whose
-    state has a known, small number of keys starts with that many.
+    runs (later restarts read it from the checkpoint), so a job whose state
+    has a known, small number of keys runs with that many.  The session
+    setting changes for the whole block, so other queries sharing the
+    session at the same time see it too.
     """
     if not n:
         yield
@@ -64,7 +66,11 @@ def default_state_partitions(spark: SparkSession) -> int:
 
 
 def drain(
-    writer: DataStreamWriter, checkpoint: str, name: str | None = None, state_partitions: int | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run a stream over all files present now, batch by batch, and wait for it to stop.
 
@@ -75,10 +81,11 @@ def drain(
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    spark = SparkSession.getActiveSession()
+    # ``spark`` must be the session the streaming DataFrame was built on.  The stream copies the session settings on its own thread after start() returns,
+    # so the partition setting is held until the drained query has stopped.
     with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
         query = writer.start()
-    query.awaitTermination()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query

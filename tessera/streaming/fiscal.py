@@ -32,6 +32,7 @@ def taxpayer_running_totals_stream(
     out = f"{work}/result"
     stream = file_stream(spark, source, schema, files_per_batch=files_per_batch)
     drain(
+        spark,
         running_receipt_totals(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
         f"{work}/checkpoint",
     )
@@ -52,5 +53,5 @@ def fiscal_docs_stream_dedup(
     written are dropped by the deduplication state.
     """
     stream = file_stream(spark, source, schema, files_per_batch=files_per_batch)
-    drain(deduplicated_documents(stream).writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
+    drain(spark, deduplicated_documents(stream).writeStream.outputMode("append").format("parquet").option("path", table), checkpoint)
     return spark.read.parquet(table)

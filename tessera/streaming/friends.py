@@ -31,6 +31,7 @@ def common_friends_stream(
     sink = write_per_epoch(deltas)
     stream = file_stream(spark, source, FRIEND_SCHEMA, files_per_batch=files_per_batch)
     drain(
+        spark,
         stream.writeStream.foreachBatch(lambda batch, epoch: sink(batch_pair_counts(batch, epoch), epoch)),
         f"{work}/checkpoint",
     )

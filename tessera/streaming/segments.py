@@ -61,11 +61,12 @@ def segment_reach_stream(
         def count_new(batch: DataFrame, epoch: int) -> None:
             sink(batch.groupBy("segment").agg(F.count("*").alias("users")), epoch)
 
-        drain(new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new), f"{work}/checkpoint")
+        drain(spark, new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new), f"{work}/checkpoint")
         counted = spark.read.schema("segment string, users bigint, epoch int").parquet(deltas)
         return counted.groupBy("segment").agg(F.sum("users").alias("users"))
     out = f"{work}/result"
     drain(
+        spark,
         estimated_reach(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
         f"{work}/checkpoint",
         state_partitions=SKETCH_STATE_PARTITIONS,
@@ -140,6 +141,7 @@ def publish_segment_reach(spark: SparkSession, source: str, work: str, files_per
     stream = file_stream(spark, source, VISIT_SCHEMA, files_per_batch=files_per_batch)
     topics = f"{work}/topics"
     drain(
+        spark,
         reach_with_progress(stream).writeStream.outputMode("complete").foreachBatch(publish_batch(topics)),
         f"{work}/checkpoint",
         state_partitions=SKETCH_STATE_PARTITIONS,
