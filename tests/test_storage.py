@@ -61,3 +61,13 @@ def test_format_copies_agree(spark, sf01):
     counts = {fmt: spark.table(f"{database}.fiscal_{fmt}").count() for fmt in ("text", "orc", "parquet")}
     assert len(set(counts.values())) == 1 and counts["orc"] == docs.count()
     assert spark.table(f"{database}.fiscal_orc").select(F.col("content.user_inn")).count() == docs.count()
+
+
+def test_scan_json_marks_only_non_objects_as_malformed(spark):
+    from tessera.sources.json_lines import CORRUPT, is_malformed, scan_json
+
+    work = scratch_dir(spark, "scan-json-test")
+    _write_lines(spark, ['{"a": 1}', '{"a": "x"}', "oops", "[1]", "{}"], f"{work}/in")
+    rows = scan_json(spark, f"{work}/in", __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromDDL("a bigint"))
+    got = sorted((r.a, r.bad) for r in rows.select("a", is_malformed(F.col(CORRUPT)).alias("bad")).collect())
+    assert got == [(None, False), (None, False), (None, True), (None, True), (1, False)]
