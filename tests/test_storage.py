@@ -64,10 +64,14 @@ def test_format_copies_agree(spark, sf01):
 
 
 def test_scan_json_marks_only_non_objects_as_malformed(spark):
+    from collections import Counter
+
+    from pyspark.sql.types import StructType
+
     from tessera.sources.json_lines import CORRUPT, is_malformed, scan_json
 
     work = scratch_dir(spark, "scan-json-test")
     _write_lines(spark, ['{"a": 1}', '{"a": "x"}', "oops", "[1]", "{}"], f"{work}/in")
-    rows = scan_json(spark, f"{work}/in", __import__("pyspark.sql.types", fromlist=["StructType"]).StructType.fromDDL("a bigint"))
-    got = sorted((r.a, r.bad) for r in rows.select("a", is_malformed(F.col(CORRUPT)).alias("bad")).collect())
-    assert got == [(None, False), (None, False), (None, True), (None, True), (1, False)]
+    rows = scan_json(spark, f"{work}/in", StructType.fromDDL("a bigint"))
+    got = Counter((r.a, r.bad) for r in rows.select("a", is_malformed(F.col(CORRUPT)).alias("bad")).collect())
+    assert got == Counter({(None, False): 2, (None, True): 2, (1, False): 1})
