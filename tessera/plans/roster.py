@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import integer_value, is_integer_text
 from tessera.operators.quarantine import split_rejects
 from tessera.session import scratch_dir
+from tessera.sources.delimited import read_positional_csv
 from tessera.sources.tables import read_table
 
 MAX_NAME = 25
@@ -35,6 +36,16 @@ def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "roster")
 
 
+def read_people_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read ``Name,Age`` CSV files as text fields with a unique ``line_id`` per line.
+
+    Header lines stay as rows; they fail validation on their age like any
+    other unparsable line.
+    """
+    raw = read_positional_csv(spark, paths, ["name", "age"])
+    return raw.select(F.monotonically_increasing_id().alias("line_id"), "name", "age")
+
+
 def validate_people(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(people, rejects)``: people are ``(line_id, name, age tinyint)``,
     rejects are ``(line_id, reason)`` with the first failing rule."""

@@ -99,3 +99,14 @@ def test_parsed_family_reach_counts_firefox_on_ios(spark):
     raw = {r.segment: r.users for r in segments.segment_reach(lines).collect()}
     assert parsed == {"seg_firefox": 2, "seg_windows": 1, "seg_iphone": 1}
     assert raw == {"seg_firefox": 1, "seg_windows": 1, "seg_iphone": 1}
+
+
+def test_people_csv_files_load_only_valid_rows(spark, tmp_path):
+    # made-up people lines for the test, header included
+    path = tmp_path / "people.csv"
+    path.write_text("Name,Age\nAda,36\nKim, 45\nLee,4.5\nMax,200\nSam\n")
+    raw = roster.read_people_csv(spark, str(path))
+    people, rejects = roster.validate_people(raw)
+    assert sorted((r.name, r.age) for r in people.collect()) == [("Ada", 36), ("Kim", 45)]
+    assert sorted(r.reason for r in rejects.collect()) == ["age_not_integer", "age_not_integer", "age_not_integer", "age_out_of_range"]
+    assert raw.select("line_id").distinct().count() == 6
