@@ -20,3 +20,14 @@ def test_plans_stay_in_the_jvm_without_pair_explosions(spark, name, run):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in FORBIDDEN_NODES if node in plan]
+
+
+def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
+    from tessera.__main__ import available_jobs, main
+
+    assert "fiscal.best_day" in available_jobs() and len(available_jobs()) == len(RUNNERS)
+    assert main(["--list"]) == 0
+    assert "kills.top_weapons_in_box" in capsys.readouterr().out
+    out = str(tmp_path / "best_day")
+    assert main(["fiscal.best_day", f"{conftest.DATA_ROOT}/sf0.001", "--output", out], spark=spark) == 0
+    assert spark.read.parquet(out).count() == fiscal.run_best_day(spark, f"{conftest.DATA_ROOT}/sf0.001").count()
