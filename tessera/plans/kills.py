@@ -293,3 +293,38 @@ def approx_weapon_killers(kills: DataFrame, rsd: float = 0.01) -> DataFrame:
 def run_approx_weapon_killers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_weapon_killers(accepted_kills(kill_log(spark, tables_dir)))
 
+
+
+def weapon_kill_distances(raw: DataFrame) -> DataFrame:
+    """Kills, mean and longest killer-to-victim distance per weapon.
+
+    Uses accepted kills whose victim position also parses; kills with the
+    killer at exactly (0, 0), how environmental deaths are recorded, are
+    left out.  Distances are in map metres.
+    """
+    kills = accepted_kills(raw).withColumn("vx", parse_decimal(F.col("victim_position_x"))).withColumn(
+        "vy", parse_decimal(F.col("victim_position_y"))
+    )
+    placed = kills.where(
+        F.col("vx").isNotNull() & F.col("vy").isNotNull() & ~((F.col("x") == 0) & (F.col("y") == 0))
+    )
+    distance = F.hypot(F.col("x") - F.col("vx"), F.col("y") - F.col("vy"))
+    return placed.groupBy("weapon").agg(
+        F.count("*").alias("kills"), F.avg(distance).alias("avg_distance"), F.max(distance).alias("max_distance")
+    )
+
+
+def run_weapon_kill_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weapon_kill_distances(kill_log(spark, tables_dir))
+
+
+WEAPON_KILL_DISTANCES_SQL = f"""
+WITH {_PARSED_CTE},
+v AS (
+  SELECT *, CASE WHEN {KILL_DECIMAL_SQL.format(c="victim_position_x")} THEN CAST(trim(victim_position_x, ' ') AS DOUBLE) END AS vx,
+            CASE WHEN {KILL_DECIMAL_SQL.format(c="victim_position_y")} THEN CAST(trim(victim_position_y, ' ') AS DOUBLE) END AS vy
+  FROM a),
+d AS (SELECT killed_by AS weapon, sqrt((x - vx) * (x - vx) + (y - vy) * (y - vy)) AS dist FROM v
+      WHERE vx IS NOT NULL AND vy IS NOT NULL AND NOT (x = 0 AND y = 0))
+SELECT weapon, CAST(count(*) AS BIGINT) AS kills, avg(dist) AS avg_distance, max(dist) AS max_distance FROM d GROUP BY 1
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("weapon_usage", kills.run_weapon_usage, kills.WEAPON_USAGE_SQL),
     ("match_weapon_lists", kills.run_match_weapon_lists, kills.MATCH_WEAPON_LISTS_SQL),
     ("kill_density_grid", kills.run_kill_density_grid, kills.KILL_DENSITY_GRID_SQL),
+    ("weapon_kill_distances", kills.run_weapon_kill_distances, kills.WEAPON_KILL_DISTANCES_SQL),
 ]
 
 
