@@ -21,10 +21,13 @@ def read_delimited(
     empty_is_null: bool = True,
     keep_corrupt: bool = False,
     header: bool = False,
+    quoted: bool = False,
 ) -> DataFrame:
     """Read delimited text under a declared schema (never inferred).
 
-    Quoting is off, so quote characters are ordinary text.  With
+    Quoting is off unless ``quoted`` (then a field may be wrapped in double
+    quotes, with inner quotes doubled), so quote characters are ordinary
+    text.  With
     ``empty_is_null`` an empty field is null, otherwise an empty string.
     With ``keep_corrupt`` a line whose fields do not convert to the declared
     types is kept with nulls and its raw text in ``_corrupt_record``.
@@ -36,10 +39,10 @@ def read_delimited(
     reader = (
         spark.read.schema(schema)
         .option("sep", sep)
-        .option("quote", "")
         .option("header", str(header).lower())
         .option("mode", "PERMISSIVE")
     )
+    reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "")
     if not empty_is_null:
         reader = reader.option("nullValue", NO_NULL_MARKER)
     if keep_corrupt:
@@ -88,11 +91,20 @@ def read_positional_csv(
     )
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write rows as delimited text, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("sep", sep).option("quote", "").csv(path)
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", quoted: bool = True) -> None:
+    """Write rows as delimited text, replacing earlier output at ``path``.
+
+    With ``quoted`` a value holding the separator, a quote or a line break is
+    wrapped in double quotes (inner quotes doubled), so the file reads back
+    exactly with ``read_delimited(..., quoted=True)``.
+    """
+    writer = df.write.mode("overwrite").option("sep", sep)
+    writer = writer.option("quote", '"').option("escape", '"') if quoted else writer.option("quote", "")
+    writer.csv(path)
 
 
-def write_sorted_delimited(df: DataFrame, path: str, order: Sequence[Column], sep: str = "\t") -> None:
+def write_sorted_delimited(
+    df: DataFrame, path: str, order: Sequence[Column], sep: str = "\t", quoted: bool = True
+) -> None:
     """Write the whole result in ``order`` (range-partitioned global sort)."""
-    write_delimited(df.orderBy(*order), path, sep)
+    write_delimited(df.orderBy(*order), path, sep, quoted)

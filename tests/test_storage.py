@@ -75,3 +75,15 @@ def test_scan_json_marks_only_non_objects_as_malformed(spark):
     rows = scan_json(spark, f"{work}/in", StructType.fromDDL("a bigint"))
     got = Counter((r.a, r.bad) for r in rows.select("a", is_malformed(F.col(CORRUPT)).alias("bad")).collect())
     assert got == Counter({(None, False): 2, (None, True): 2, (1, False): 1})
+
+
+def test_sorted_result_files_round_trip_awkward_values(spark):
+    from tessera.sources.delimited import read_delimited, write_sorted_delimited
+
+    out = scratch_dir(spark, "tsv-test")
+    # made-up values with tabs, quotes and backslashes
+    rows = [('a\tb', 3), ('say "hi"', 2), ('back\\slash', 2), ('', 1), ('plain', 1)]
+    df = spark.createDataFrame(rows, "name string, n bigint")
+    write_sorted_delimited(df, out, [F.col("n").desc(), F.col("name").asc()])
+    back = read_delimited(spark, out, "name string, n bigint", empty_is_null=False, quoted=True)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
