@@ -31,3 +31,20 @@ def test_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     out = str(tmp_path / "best_day")
     assert main(["fiscal.best_day", f"{conftest.DATA_ROOT}/sf0.001", "--output", out], spark=spark) == 0
     assert spark.read.parquet(out).count() == fiscal.run_best_day(spark, f"{conftest.DATA_ROOT}/sf0.001").count()
+
+
+def test_every_module_imports_without_a_session():
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[1]
+    code = (
+        "import importlib, pkgutil, tessera\n"
+        "for m in pkgutil.walk_packages(tessera.__path__, 'tessera.'):\n"
+        "    importlib.import_module(m.name)\n"
+        "from pyspark import SparkContext\n"
+        "assert SparkContext._active_spark_context is None\n"
+    )
+    done = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
