@@ -3,7 +3,8 @@
 Spark's casts accept more than the feeds allow (``nan``, ``Infinity``,
 surrounding white space of any kind), so a value converts only when its text
 first matches the grammar below; everything else becomes null and can be
-quarantined with a reason.
+quarantined with a reason.  The grammars end in ``\\z``: ``$`` would also match before a
+final line break.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 # Decimal number: optional sign, digits with an optional point and fraction (or a point
 # and digits), optional exponent.
-DECIMAL = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\z"
 # Integer: optional minus sign and ASCII digits.
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 
 
 def ascii_trim(text: Column) -> Column:

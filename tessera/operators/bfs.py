@@ -33,12 +33,14 @@ class SearchResult:
 
 
 def clean_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct directed edges without nulls or self-loops, partitioned by source."""
+    """Distinct directed edges without nulls or self-loops.
+
+    They stay spread by both ends, so the edges of a widely followed vertex lie in many tasks.
+    """
     return (
         edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .distinct()
-        .repartition("src")
     )
 
 

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1024
+# Parts that a member's rows are counted in.
+SALTS = 256
 
 
 def shared_member_counts(
@@ -42,8 +44,11 @@ def shared_member_counts(
         .where(F.col("o").isNotNull() & F.col("m").isNotNull())
         .distinct()
     )
-    degree = m.groupBy(*keys, "m").agg(F.count("*").alias("d"))
-    blocked = m.join(degree, [*keys, "m"]).withColumn(
+    # Owners are counted per member and salt, so that a popular member's rows never meet in one task.
+    m = m.withColumn("salt", F.pmod(F.xxhash64("o"), F.lit(SALTS)).cast("int"))
+    degree = m.groupBy(*keys, "m", "salt").agg(F.count("*").alias("n"))
+    degree = degree.withColumn("d", F.sum("n").over(Window.partitionBy(*keys, "m"))).drop("n")
+    blocked = m.join(degree, [*keys, "m", "salt"]).withColumn(
         "blocks", F.ceil(F.col("d") / F.lit(block_size)).cast("int")
     ).withColumn("own_block", F.pmod(F.xxhash64("o"), F.col("blocks")).cast("int"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -47,9 +47,10 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(read_table(spark, tables_dir, "fiscal_docs"))
 
 
-# Sequence chunks: one minute of issue time; rows without a time are chunked by blocks
+# Sequence chunks: one day of issue time, which bounds a dominant taxpayer's rows in a task
+# and keeps the per-chunk summary well below the input; rows without a time are chunked by blocks
 # of document ids, below every timed chunk (they sort first).
-CHUNK_MS = 60_000
+CHUNK_MS = 86_400_000
 UNTIMED_IDS_PER_CHUNK = 1_000_000
 _UNTIMED_BASE = -(2**61)
 
@@ -610,6 +611,8 @@ def run_fiscal_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 OUTLIER_FACTOR = 100
 # Accuracy of the approximate median (rank error about 1 / accuracy).
 MEDIAN_ACCURACY = 10_000
+# Parts that a taxpayer's receipts are joined in.
+MEDIAN_SALTS = 64
 
 
 def receipt_amount_outliers(
@@ -620,8 +623,7 @@ def receipt_amount_outliers(
     Catches amounts entered in the wrong unit (a thousand times too large).
     The median comes from ``percentile_approx``, a fixed-size sketch per
     taxpayer, so a taxpayer with a huge share of receipts costs no more
-    memory than a small one; the join back to the receipts is an equi-join
-    on the taxpayer (one median row per taxpayer).
+    memory than a small one.
     """
     receipts = one_copy(docs, ["inn", "subtype", "amount"]).where(
         (F.col("subtype") == RECEIPT) & F.col("inn").isNotNull() & F.col("amount").isNotNull()
@@ -629,7 +631,10 @@ def receipt_amount_outliers(
     medians = receipts.groupBy("inn").agg(
         F.percentile_approx("amount", 0.5, accuracy).alias("median_amount")
     )
-    flagged = receipts.join(medians, "inn").where(
+    # Each median is repeated over the salts its receipts use, so a dominant taxpayer is many tasks.
+    receipts = receipts.withColumn("salt", F.pmod(F.xxhash64("document_id"), F.lit(MEDIAN_SALTS)).cast("int"))
+    medians = receipts.select("inn", "salt").distinct().join(medians, "inn")
+    flagged = receipts.join(medians, ["inn", "salt"]).where(
         (F.col("median_amount") > 0) & (F.col("amount") >= F.col("median_amount") * factor)
     )
     return flagged.select("document_id", "inn", "amount", "median_amount")

@@ -39,8 +39,8 @@ def kill_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_kill_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read raw kill-log CSV files (headers included) as one all-text input."""
-    return read_positional_csv(spark, paths, KILL_LOG_FIELDS)
+    """Read raw kill-log CSV files (headers included) as one all-text input with a unique ``line_id``."""
+    return read_positional_csv(spark, paths, KILL_LOG_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
 
 
 def parse_kills(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,11 +95,11 @@ def run_kill_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_kills(kills: DataFrame, path: str) -> None:
     """Write kills clustered on x then y, replacing the previous store.
 
-    Range partitioning on ``x`` and sorting by ``(x, y)`` inside each file
+    Range partitioning on ``x`` (then ``y`` and ``line_id``, which split frequent positions) and sorting by ``(x, y)`` inside each file
     make the per-file and per-row-group min/max statistics tight, so a
     rectangle query reads only the files and row groups that overlap it.
     """
-    kills.select(*KILL_COLUMNS).repartitionByRange("x").sortWithinPartitions("x", "y").write.mode(
+    kills.select(*KILL_COLUMNS).repartitionByRange("x", "y", "line_id").sortWithinPartitions("x", "y").write.mode(
         "overwrite"
     ).parquet(path)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
-# Stands for "no null marker": with it, an empty field reads as an empty string.
+# Stands for "no null marker": with it a quoted empty field reads as an empty string.  An
+# unquoted one is null either way.
 NO_NULL_MARKER = "\u0000"
 
 
@@ -18,7 +19,6 @@ def read_delimited(
     paths: str | Sequence[str],
     schema: str | StructType,
     sep: str = "\t",
-    empty_is_null: bool = True,
     keep_corrupt: bool = False,
     header: bool = False,
     quoted: bool = False,
@@ -27,8 +27,7 @@ def read_delimited(
 
     Quoting is off unless ``quoted`` (then a field may be wrapped in double
     quotes, with inner quotes doubled), so quote characters are ordinary
-    text.  With
-    ``empty_is_null`` an empty field is null, otherwise an empty string.
+    text.  An empty field is null unless it is quoted (:func:`read_tab_lines` keeps it as ``""``).
     With ``keep_corrupt`` a line whose fields do not convert to the declared
     types is kept with nulls and its raw text in ``_corrupt_record``.
     """
@@ -43,7 +42,7 @@ def read_delimited(
         .option("mode", "PERMISSIVE")
     )
     reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "")
-    if not empty_is_null:
+    if quoted:
         reader = reader.option("nullValue", NO_NULL_MARKER)
     if keep_corrupt:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
@@ -80,7 +79,8 @@ def read_positional_csv(
     """Read CSV files as all-string columns named by position; no header handling.
 
     Several paths are read as one input.  Header lines stay as rows and are
-    rejected later by the typed checks, exactly like malformed lines.
+    rejected later by the typed checks, exactly like malformed lines.  An
+    empty unquoted field is null, as is one missing from a short line.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return (
@@ -99,6 +99,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", quoted: bool = Tr
     exactly with ``read_delimited(..., quoted=True)``.
     """
     writer = df.write.mode("overwrite").option("sep", sep)
+    # Spark trims values on writing unless told not to.
+    writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     writer = writer.option("quote", '"').option("escape", '"') if quoted else writer.option("quote", "")
     writer.csv(path)
 

@@ -19,6 +19,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# A file may be this much older than the newest one seen and still be read.  Spark's
+# default of a week silently skips files that arrive late with an old time.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet", files_per_batch: int = 1
 ) -> DataFrame:
@@ -28,6 +33,7 @@ def file_stream(
         .schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .load(path)
     )
 
@@ -91,6 +97,29 @@ def drain(
     return query
 
 
+def start_running(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream that looks for new files every ``interval`` (such as ``"10 seconds"``) until it is stopped.
+
+    The caller stops the returned query.  The partition setting is held until the
+    first batch has begun, when the stream has copied the session's settings.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        query = writer.start()
+        query.processAllAvailable()
+    return query
+
+
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to ``path``; no rows if it never had a batch."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_each_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that replaces ``path`` with the batch's rows.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.segments import SEGMENT_RULES, mask_segments, parse_visits, segment_mask
 from tessera.sources.topics import read_topics, write_topics
-from tessera.streaming.files import drain, file_stream, overwrite_each_batch, write_per_epoch
+from tessera.streaming.files import drain, file_stream, overwrite_each_batch, read_result, write_per_epoch
 
 VISIT_SCHEMA = "line_id bigint, batch_no int, line string"
 # log2 of the sketch size: 2^14 buckets give a relative standard error of about 0.8%.
@@ -30,6 +30,14 @@ def _segment_rows(visits: DataFrame) -> DataFrame:
     return valid.select("batch_no", "uid", F.explode(mask_segments(F.col("mask"))).alias("segment"))
 
 
+def visit_stream(spark: SparkSession, source: str, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Visit lines arriving as Parquet rows or as plain text files."""
+    if fmt != "text":
+        return file_stream(spark, source, VISIT_SCHEMA, fmt, files_per_batch)
+    lines = file_stream(spark, source, "value string", "text", files_per_batch)
+    return lines.select(F.lit(None).cast("long").alias("line_id"), F.lit(None).cast("int").alias("batch_no"), F.col("value").alias("line"))
+
+
 def estimated_reach(stream: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Streaming ``segment, users`` with one sketch of visitor ids per segment."""
     sketches = _segment_rows(stream).groupBy("segment").agg(F.hll_sketch_agg("uid", lg_k).alias("sketch"))
@@ -42,7 +50,7 @@ def new_pairs(stream: DataFrame) -> DataFrame:
 
 
 def segment_reach_stream(
-    spark: SparkSession, source: str, work: str, exact: bool = False, files_per_batch: int = 1
+    spark: SparkSession, source: str, work: str, exact: bool = False, files_per_batch: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
     """Drain the visit files in ``source`` and return the final per-segment counts.
 
@@ -51,9 +59,10 @@ def segment_reach_stream(
     only state is the set of ``(segment, uid)`` pairs seen; each batch writes
     how many new pairs it found per segment to its own epoch folder, and the
     running count is the sum over those folders.  Either way the checkpoint
-    under ``work`` makes a rerun resume where the last one stopped.
+    under ``work`` makes a rerun resume where the last one stopped.  With
+    ``fmt="text"`` the files hold the plain visit lines.
     """
-    stream = file_stream(spark, source, VISIT_SCHEMA, files_per_batch=files_per_batch)
+    stream = visit_stream(spark, source, files_per_batch, fmt)
     if exact:
         deltas = f"{work}/deltas"
         sink = write_per_epoch(deltas)
@@ -62,7 +71,7 @@ def segment_reach_stream(
             sink(batch.groupBy("segment").agg(F.count("*").alias("users")), epoch)
 
         drain(spark, new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new), f"{work}/checkpoint")
-        counted = spark.read.schema("segment string, users bigint, epoch int").parquet(deltas)
+        counted = read_result(spark, deltas, "segment string, users bigint, epoch int")
         return counted.groupBy("segment").agg(F.sum("users").alias("users"))
     out = f"{work}/result"
     drain(
@@ -71,7 +80,7 @@ def segment_reach_stream(
         f"{work}/checkpoint",
         state_partitions=SKETCH_STATE_PARTITIONS,
     )
-    return spark.read.parquet(out)
+    return read_result(spark, out, "segment string, users double")
 
 
 def reach_with_progress(stream: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -103,13 +112,13 @@ def reach_with_progress(stream: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame
     )
 
 
-def publish_batch(topics: str, fmt: str = "parquet"):
+def publish_batch(topics: str, fmt: str = "parquet", **options: str):
     """``foreachBatch`` function publishing running counts after a batch with valid lines.
 
     One message per segment with a non-zero count; the value is the count as
     a decimal string.  Messages are written to the batch's own partition of
     the topic sink, so a retried batch replaces its messages instead of
-    adding to them.
+    adding to them.  ``options`` go to the topic writer, such as a broker's address.
     """
 
     def publish(state: DataFrame, _epoch: int) -> None:
@@ -128,7 +137,7 @@ def publish_batch(topics: str, fmt: str = "parquet"):
         ]
         if messages:
             spark = state.sparkSession
-            write_topics(spark.createDataFrame(messages, "batch_no int, topic string, value string"), topics, fmt)
+            write_topics(spark.createDataFrame(messages, "batch_no int, topic string, value string"), topics, fmt, **options)
 
     return publish
 

@@ -81,7 +81,7 @@ def test_csv_files_are_read_as_one_input(spark, tmp_path):
         path = tmp_path / f"kills_{i}.csv"
         path.write_text(f"{header}\nbow,p,1,{100 + i}.5,200,M,m{i},0,v,2,0,0\n")
         paths.append(str(path))
-    raw = kills.read_kill_csv(spark, paths).withColumn("line_id", __import__("pyspark.sql.functions").sql.functions.monotonically_increasing_id())
+    raw = kills.read_kill_csv(spark, paths)
     accepted, rejects = kills.parse_kills(raw)
     assert sorted(r.x for r in accepted.collect()) == [100.5, 101.5, 102.5]
     assert [r.reason for r in rejects.collect()] == ["bad_x"] * 3

@@ -85,5 +85,5 @@ def test_sorted_result_files_round_trip_awkward_values(spark):
     rows = [('a\tb', 3), ('say "hi"', 2), ('back\\slash', 2), ('', 1), ('plain', 1)]
     df = spark.createDataFrame(rows, "name string, n bigint")
     write_sorted_delimited(df, out, [F.col("n").desc(), F.col("name").asc()])
-    back = read_delimited(spark, out, "name string, n bigint", empty_is_null=False, quoted=True)
+    back = read_delimited(spark, out, "name string, n bigint", quoted=True)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
