@@ -47,11 +47,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the source mix takes it; where a budget ends, to the nearest whole document."""
     checkpoint_root(spark)
-    columns = docs.columns
-    docs = docs.withColumns({"size": word_count(), "key": sampling_key(text_quality())})
-    plan = plan_mix(docs.select("doc_id", "source", "size", "key").checkpoint())
+    whole = F.struct(*docs.columns).alias("document")
+    docs = docs.select("doc_id", "source", word_count().alias("size"), sampling_key(text_quality()).alias("key"), whole)
+    plan = plan_mix(docs.drop("document").checkpoint())
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    return take_mix(docs, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select(columns)
+    return take_mix(docs, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -147,6 +147,8 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[
 
 def _calibrate(rows: list[tuple[int, list[tuple[float, int, int]], int]], model: ToxicityModel) -> None:
     """Fit the extreme-value law to the clean documents and a logistic curve to all."""
+    if not rows:
+        return
     clean = [(n, max((s for s, _, _ in found), default=0.0)) for n, found, toxic in rows if not toxic and n]
     tops = np.array([top for _, top in clean if top > 0])
     # Scores above zero in clean text fall off exponentially; few of them say little, so start from a rate of 1.
