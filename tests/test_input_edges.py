@@ -82,8 +82,9 @@ def test_shared_members_of_a_popular_one_are_counted_in_blocks(spark):
 def test_frames_keep_a_space_before_the_bracket(spark, work):
     lines = ["[2024-01-01.00:00:00] [main/ERROR]: failed", "java.lang.Error: x", "\tat a.B.run (B.java:1)", "\tat a.B.run(B.java:1)"]
     frame = spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines, 1)], "line_id long, log_file string, line_no long, line string")
-    assert [r.log_file for r in frame.select("log_file").distinct().collect()] == ["f"]
-    assert logs.root_cause_frames(frame).count() >= 1
+    write_delimited(logs.root_cause_frames(frame), f"{work}/out")
+    keys = {r.key for r in read_delimited(spark, f"{work}/out", "key string, n bigint", quoted=True).collect()}
+    assert keys == {r[0] for r in logs.root_cause_frames(frame).collect()}
 
 
 def test_day_chunks_shrink_the_sequence_summary(spark, sf01):
