@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tokens import TextEncoder
+from tessera.llm.tokens import encoder
 from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
@@ -32,9 +32,8 @@ ORC_OPTIONS = {
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer)
     for batch in batches:
-        found = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(batch.column(1).to_pylist())]
+        found = [np.append(ids, np.uint32(end_id)) for ids in encoder(tokenizer).encode(batch.column(1).to_pylist())]
         limits = np.concatenate([[0], np.cumsum([len(ids) for ids in found], dtype=np.int64)])
         flat = np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)
         for a in range(0, len(found), 500):  # small batches: an array column is limited to 2**31 ids

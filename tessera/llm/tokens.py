@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct text units whose ids a task remembers; past it, the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 800_000
 # Characters of text whose units are looked up together.
 TOGETHER = 1_000_000
 
@@ -19,12 +20,25 @@ TOGETHER = 1_000_000
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+class _Numbers(dict):
+    """Numbers units in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        number = self[unit] = len(self)
+        self.new.append(unit)
+        return number
+
+
 class TextEncoder:
     """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``, remembering frequent words.
 
     Texts are cut only where every token must end, each distinct unit is encoded by
     the library once, and a text's ids are its units' ids in order.  The strings of
-    special tokens count as ordinary text.
+    special tokens count as ordinary text.  A unit is known by its characters after
+    the space that starts it; a text's first unit has none and is known with one instead.
     """
 
     def __init__(self, path: str):
@@ -34,19 +48,21 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
         self.starts = np.zeros(1 << 16, dtype=np.int64)
         self.counts = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
 
-    def _learn(self, units: list[str]) -> None:
+    def _learn(self) -> None:
+        units, self.number.new = self.number.new, []
+        total = len(self.number) - len(units)
         for at in range(0, len(units), 10_000):
-            part = units[at : at + 10_000]
+            part = [u[1:] if u[0] == " " else " " + u for u in units[at : at + 10_000]]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
-            first, total = len(self.number), len(self.number) + len(part)
+            first, total = total, total + len(part)
             while self.used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while total > len(self.starts):
@@ -55,7 +71,6 @@ class TextEncoder:
             self.starts[first:total] = self.used + np.cumsum(counts) - counts
             self.counts[first:total] = counts
             self.used += len(flat)
-            self.number.update(zip(part, range(first, total)))
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Each whole text's ids, as unsigned 32-bit integers; none for a null text."""
@@ -73,12 +88,14 @@ class TextEncoder:
         limits = [0]
         for text in texts:
             if text:
-                units += [text[a:b] for a, b in self._limits(text)] if self._odd(text) else self._words(text)
+                first = len(units)
+                units += self._cut(text) if self._odd(text) else text.split(" ")
+                units[first] = " " + units[first]
             limits.append(len(units))
         if len(self.number) > REMEMBERED:
             self._forget()
-        self._learn([u for u in set(units) if u not in self.number])
         known = np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
+        self._learn()
         counts = self.counts[known]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[known] - ends[:-1], counts) + np.arange(ends[-1])]
@@ -91,14 +108,15 @@ class TextEncoder:
         return "  " in text or text[0].isspace() or text[-1].isspace() or _BESIDE.search(text) is not None
 
     @staticmethod
-    def _words(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        return [first, *[" " + word for word in rest]]
+    def _cut(text: str) -> list[str]:
+        cuts = [-1, *(m.start() for m in _CUT.finditer(text)), len(text)]
+        return [text[a + 1 : b] for a, b in zip(cuts[:-1], cuts[1:])]
 
-    @staticmethod
-    def _limits(text: str) -> list[tuple[int, int]]:
-        cuts = [0, *(m.start() for m in _CUT.finditer(text)), len(text)]
-        return list(zip(cuts[:-1], cuts[1:]))
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps what it has learned from task to task."""
+    return TextEncoder(path)
 
 
 _BESIDE = re.compile(r" [^\S ]|[^\S ] ")

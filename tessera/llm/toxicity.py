@@ -65,9 +65,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, limits = _word_features(batch.column(0))
         label = np.repeat(batch.column(1).to_numpy(zero_copy_only=False) > 0, np.diff(limits))
         owner = np.repeat(np.arange(batch.num_rows), np.diff(limits))
-        found = np.unique(np.column_stack([np.concatenate(kinds), np.tile(owner * 2 + label, len(kinds)).astype(np.uint64)]), axis=0)
-        values, at = np.unique(found[:, 0], return_inverse=True)
-        toxic = np.bincount(at, found[:, 1] & np.uint64(1), len(values)).astype(np.int64)
+        features, owner = np.concatenate(kinds), np.tile(owner, len(kinds))
+        once = np.unique(mix(features ^ mix(owner.astype(np.uint64) + np.uint64(1))), return_index=True)[1]
+        values, at = np.unique(features[once], return_inverse=True)
+        toxic = np.bincount(at, np.tile(label, len(kinds))[once], len(values)).astype(np.int64)
         clean = np.bincount(at, minlength=len(values)) - toxic
         yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(toxic), pa.array(clean)], names=["feature", "toxic", "clean"])
 
