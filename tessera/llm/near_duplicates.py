@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, union_find
-from tessera.llm.words import mix, shingle_sets
+from tessera.llm.words import bounded, mix, shingle_sets
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
@@ -93,7 +93,7 @@ def _together(sets: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, rows: int, bands: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         sizes, keys, hashes = [], [], []
         for sets in _together(shingle_sets(batch.column(1), width)):
             signatures = super_min_hash(sets, rows * bands).reshape(-1, bands, rows)
@@ -126,7 +126,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         batch = batch.filter(batch.column(0).is_valid())
         slots = _filter_slots(batch.column(0).to_numpy())
         batch = batch.filter(pa.array((marks[slots >> 5] >> (slots & 31)) & 1 == 1))

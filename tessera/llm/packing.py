@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tokens import encoder
+from tessera.llm.words import bounded
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
@@ -31,7 +32,7 @@ PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, ids b
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "piece", "start", "length", "ids_crc32")] + [("ids", pa.binary())])
     schema = schema.set(1, pa.field("piece", pa.int32()))
-    for batch in batches:
+    for batch in bounded(batches):
         rows = []
         for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")

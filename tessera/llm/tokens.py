@@ -10,8 +10,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct text units whose ids a task remembers; past it, the memory starts anew.
-REMEMBERED = 800_000
+# Distinct text units whose ids a task remembers; past it, the most used quarter stays.
+REMEMBERED = 600_000
 # Characters of text whose units are looked up together.
 TOGETHER = 1_000_000
 
@@ -45,15 +45,26 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self.number = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
-        self.starts = np.zeros(1 << 16, dtype=np.int64)
-        self.counts = np.zeros(1 << 16, dtype=np.int64)
+        self.starts, self.counts, self.uses = np.zeros((3, 1 << 16), dtype=np.int64)
         self.used = 0
 
+    def _forget(self) -> None:
+        """Keep the most used quarter of the units."""
+        kept = np.argsort(-self.uses[: len(self.number)], kind="stable")[: REMEMBERED // 4]
+        units, self.number = list(self.number), _Numbers()
+        self.number.update((units[i], n) for n, i in enumerate(kept.tolist()))
+        starts, counts = self.starts[kept], self.counts[kept]
+        ends = np.cumsum(counts)
+        self.used = int(ends[-1])
+        ids = self.ids[np.repeat(starts - ends + counts, counts) + np.arange(self.used)]
+        self.ids = np.zeros(max(1 << 20, 2 * self.used), dtype=np.uint32)
+        self.ids[: self.used] = ids
+        uses = self.uses[kept] // 2
+        self.starts, self.counts, self.uses = np.zeros((3, 1 << 17), dtype=np.int64)
+        self.starts[: len(kept)], self.counts[: len(kept)], self.uses[: len(kept)] = ends - counts, counts, uses
+
     def _learn(self) -> None:
         units, self.number.new = self.number.new, []
         total = len(self.number) - len(units)
@@ -66,7 +77,9 @@ class TextEncoder:
             while self.used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             while total > len(self.starts):
-                self.starts, self.counts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.counts))
+                self.starts, self.counts, self.uses = (
+                    np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.counts, self.uses)
+                )
             self.ids[self.used : self.used + len(flat)] = flat
             self.starts[first:total] = self.used + np.cumsum(counts) - counts
             self.counts[first:total] = counts
@@ -96,6 +109,7 @@ class TextEncoder:
             self._forget()
         known = np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
         self._learn()
+        self.uses[: len(self.number)] += np.bincount(known, minlength=len(self.number))
         counts = self.counts[known]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[known] - ends[:-1], counts) + np.arange(ends[-1])]

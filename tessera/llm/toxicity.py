@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import hash_words, mix, text_buffer
+from tessera.llm.words import bounded, hash_words, mix, text_buffer
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def _word_features(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(feature, toxic documents, clean documents) of a task's labelled documents."""
-    for batch in batches:
+    for batch in bounded(batches, 0):
         kinds, limits = _word_features(batch.column(0))
         label = np.repeat(batch.column(1).to_numpy(zero_copy_only=False) > 0, np.diff(limits))
         owner = np.repeat(np.arange(batch.num_rows), np.diff(limits))
@@ -137,7 +137,7 @@ def _probability(evidence: tuple[float, float], model: ToxicityModel) -> float:
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     names = ("start", "end", "score", "p_value")
     passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64()), ("p_value", pa.float64())])
-    for batch in batches:
+    for batch in bounded(batches):
         scores, passages = [], []
         for words, found in find_passages(batch.column(1), model):
             scores.append(_probability(_evidence(words, found, model), model))
@@ -165,7 +165,7 @@ def _calibrate(rows: list[tuple[int, list[tuple[float, int, int]], int]], model:
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, 0):
         found = list(find_passages(batch.column(0), model))
         spans = [[s for s, _, _ in x] for _, x in found]
         yield pa.record_batch(
@@ -218,7 +218,8 @@ def toxicity_score(model: ToxicityModel) -> Callable[[str], Column]:
     """A function that turns a text column into its toxicity score, for filters that keep other columns."""
 
     def score(texts: pd.Series) -> pd.Series:
-        found = find_passages(pa.array(texts, pa.string(), from_pandas=True), model)
+        rows = pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
+        found = (x for part in bounded(iter([rows]), 0) for x in find_passages(part.column(0), model))
         return pd.Series([_probability(_evidence(words, passages, model), model) for words, passages in found], dtype=float)
 
     return F.pandas_udf(score, "double")

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 # Bytes hashed in one go; a single longer text is cut at white space.
 PIECE_BYTES = 1 << 18
+# Bytes of text whose rows a task works on together.
+ROWS_BYTES = 1 << 21
 
 _P = 0x9E3779B97F4A7C15
 _P_INVERSE = pow(_P, -1, 1 << 64)
@@ -52,6 +54,15 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[limits[0] : limits[-1]], limits - limits[0]
 
 
+def bounded(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ROWS_BYTES of text (the column of that number), or of one longer text."""
+    for batch in batches:
+        block = text_buffer(batch.column(text))[1][:-1] // ROWS_BYTES
+        starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def _pieces(data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about PIECE_BYTES that end between texts or words."""
     at, end = 0, len(data)
