@@ -62,7 +62,7 @@ class TextEncoder:
         self.ids = np.zeros(max(1 << 20, 2 * self.used), dtype=np.uint32)
         self.ids[: self.used] = ids
         uses = self.uses[kept] // 2
-        self.starts, self.counts, self.uses = np.zeros((3, 1 << 17), dtype=np.int64)
+        self.starts, self.counts, self.uses = np.zeros((3, max(1 << 16, 2 * len(kept))), dtype=np.int64)
         self.starts[: len(kept)], self.counts[: len(kept)], self.uses[: len(kept)] = ends - counts, counts, uses
 
     def _learn(self) -> None:
