@@ -13,7 +13,7 @@ import logging
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.fiscal import documents
@@ -48,22 +48,24 @@ def load_fiscal_documents(
     """Register JSON-lines files as a table, copy them to ORC once, count bad lines.
 
     The external table is dropped and re-created on every call (it only
-    holds a definition).  The managed ORC copy is created only if absent
-    (``CREATE TABLE IF NOT EXISTS ... AS``), so a rerun reuses it.  Returns
-    the flattened documents read from the ORC copy and the number of
-    malformed lines, which yield no row.
+    holds a definition).  The managed ORC copy is created only if absent, so
+    a rerun reuses it.  Returns the flattened documents read from the ORC copy
+    and the number of malformed lines, which yield no row and are counted
+    while the copy is written.
     """
     ext = f"{database}.{external}"
     orc = f"{database}.{columnar}"
     spark.sql(f"DROP TABLE IF EXISTS {ext}")
     schema = fiscal_doc_schema()
     spark.sql(json_table_ddl(ext, schema, json_path))
-    fields = ", ".join(f"`{f.name}`" for f in schema.fields)
-    raw = spark.table(ext)
-    flagged = raw.withColumn("_malformed", is_malformed(F.col(CORRUPT)))
-    malformed = flagged.agg(F.count_if("_malformed").alias("n"), F.count("document_id")).first()["n"]
-    flagged.where(~F.col("_malformed")).drop("_malformed", CORRUPT).createOrReplaceTempView("_fiscal_wellformed")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {orc} USING orc AS SELECT {fields} FROM _fiscal_wellformed")
+    flagged = spark.table(ext).withColumn("_malformed", is_malformed(F.col(CORRUPT)))
+    if spark.catalog.tableExists(orc):
+        malformed = flagged.agg(F.count_if("_malformed").alias("n"), F.count("document_id")).first()["n"]
+    else:
+        seen = Observation()
+        rows = flagged.observe(seen, F.count_if("_malformed").alias("malformed")).where(~F.col("_malformed"))
+        rows.select(*[F.col(f"`{f.name}`") for f in schema.fields]).write.format("orc").saveAsTable(orc)
+        malformed = seen.get["malformed"]
     log.info("fiscal JSON load: %d malformed lines skipped", malformed)
     return stored_documents(spark.table(orc)), int(malformed)
 
@@ -105,6 +107,7 @@ def run_compare_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.createDataFrame([(k, v) for k, v in timings.items()], "format string, seconds double").write.mode(
         "overwrite"
     ).json(f"{work}/timings")
+    spark.sql(f"DROP DATABASE {database} CASCADE")
     return result
 
 

@@ -86,11 +86,18 @@ def _people_table(spark: SparkSession, work: str) -> str:
     return f"{database}.people"
 
 
+def _drop_database_of(spark: SparkSession, table: str) -> None:
+    """Drop the run's own database; the people files lie outside it and stay."""
+    spark.sql(f"DROP DATABASE {table.split('.')[0]} CASCADE")
+
+
 def run_validated_roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_dir(spark, "roster")
     table = _people_table(spark, work)
     create_people_table(spark, table, f"{work}/people")
-    return load_people(spark, roster(spark, tables_dir), table, f"{work}/rejects")
+    loaded = load_people(spark, roster(spark, tables_dir), table, f"{work}/rejects")
+    _drop_database_of(spark, table)
+    return spark.read.schema(loaded.schema).parquet(f"{work}/people")
 
 
 _VALID_CTE = r"""
@@ -141,7 +148,9 @@ def run_export_roster_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _people_table(spark, work)
     create_people_table(spark, table, f"{work}/people")
     loaded = load_people(spark, roster(spark, tables_dir), table)
-    return export_people_json(spark, loaded, f"{work}/json")
+    exported = export_people_json(spark, loaded, f"{work}/json")
+    _drop_database_of(spark, table)
+    return exported
 
 
 EXPORT_ROSTER_JSON_SQL = f"""
