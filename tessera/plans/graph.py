@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.bfs import breadth_first, clean_edges
+from tessera.session import input_bytes, shuffle_partitions_for
+from tessera.sources.delimited import read_delimited
 from tessera.sources.tables import read_table
 
 
@@ -129,16 +131,18 @@ SELECT vertex, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY vertex
 
 
 FOLLOW_TSV_SCHEMA = "user_id bigint, follower_id bigint"
-# Hash buckets of the stored edge table; joins on follower_id read matching buckets without a shuffle.
-EDGE_BUCKETS = 16
 
 
-def load_follow_edges_tsv(spark: SparkSession, path: str, table: str, location: str, buckets: int = EDGE_BUCKETS) -> DataFrame:
+def load_follow_edges_tsv(spark: SparkSession, path: str, table: str, location: str, buckets: int | None = None) -> DataFrame:
     """Read ``user_id<TAB>follower_id`` lines (empty follower = null) and store them
-    bucketed and sorted by follower, replacing an earlier table of that name."""
-    from tessera.sources.delimited import read_delimited
+    bucketed and sorted by follower, replacing an earlier table of that name.
 
-    edges = read_delimited(spark, path, FOLLOW_TSV_SCHEMA)
+    Joins on follower_id read matching buckets without a shuffle.  ``buckets`` defaults
+    to one per TARGET_PARTITION_BYTES of input.  Rows are moved to their bucket before
+    the write, so a bucket is one file, or a few where one follower (or null) dominates.
+    """
+    buckets = buckets or shuffle_partitions_for(input_bytes(spark, path))
+    edges = read_delimited(spark, path, FOLLOW_TSV_SCHEMA).hint("rebalance", buckets, F.col("follower_id"))
     edges.write.mode("overwrite").bucketBy(buckets, "follower_id").sortBy("follower_id").option(
         "path", location
     ).saveAsTable(table)

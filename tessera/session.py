@@ -22,6 +22,12 @@ def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITIO
     return max(1, -(-input_bytes // target_bytes))
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(target).getLength()
+
+
 def build_session(
     master: str | None = "local[*]",
     app_name: str = "tessera",

@@ -62,13 +62,14 @@ def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
 def default_state_partitions(spark: SparkSession) -> int:
     """Partitions for a stream's state and per-batch shuffles.
 
-    Every micro-batch visits every state partition, and adaptive execution
-    does not coalesce partitions inside a streaming batch, so more partitions
-    than task slots only add per-batch overhead: use the smaller of the
-    session's shuffle partitions and the cluster's task slots.
+    The number is fixed when a stream first starts.  On a cluster it is the session's
+    shuffle partitions: executors may still be joining, so their number says nothing
+    about the load to come.  A local session has all its task slots from the start, and
+    more partitions than slots would only add work to every micro-batch.
     """
-    slots = spark.sparkContext.defaultParallelism
-    return max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), slots))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sc = spark.sparkContext
+    return min(partitions, sc.defaultParallelism) if sc.master.startswith("local") else partitions
 
 
 def drain(
@@ -87,8 +88,9 @@ def drain(
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    # ``spark`` must be the session the streaming DataFrame was built on.  The stream copies the session settings on its own thread after start() returns,
-    # so the partition setting is held until the drained query has stopped.
+    # ``spark`` must be the session the streaming DataFrame was built on.  The stream copies
+    # the session settings on its own thread after start() returns, so the partition setting
+    # is held until the drained query has stopped.
     with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
         query = writer.start()
         query.awaitTermination()
@@ -112,7 +114,7 @@ def start_running(
     return query
 
 
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """What a stream has written to ``path``; no rows if it never had a batch."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if not target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.topk import top_k
 from tessera.plans.friends import common_friends_by_batch, pair_order
-from tessera.streaming.files import drain, file_stream, write_per_epoch
+from tessera.streaming.files import drain, file_stream, read_result, write_per_epoch
 
 FRIEND_SCHEMA = "user_id bigint, friends array<bigint>, batch_no int"
 
@@ -39,6 +39,6 @@ def common_friends_stream(
 
 
 def summed_pairs(spark: SparkSession, deltas: str, k: int = 50) -> DataFrame:
-    counts = spark.read.schema("batch_no int, user1 bigint, user2 bigint, n bigint, epoch int").parquet(deltas)
+    counts = read_result(spark, deltas, "batch_no int, user1 bigint, user2 bigint, n bigint, epoch int")
     total = counts.groupBy("user1", "user2").agg(F.sum("n").alias("n"))
     return top_k(total.select("n", "user1", "user2"), pair_order(), k)

@@ -50,7 +50,8 @@ def new_pairs(stream: DataFrame) -> DataFrame:
 
 
 def segment_reach_stream(
-    spark: SparkSession, source: str, work: str, exact: bool = False, files_per_batch: int = 1, fmt: str = "parquet"
+    spark: SparkSession, source: str, work: str, exact: bool = False, files_per_batch: int = 1, fmt: str = "parquet",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Drain the visit files in ``source`` and return the final per-segment counts.
 
@@ -60,7 +61,8 @@ def segment_reach_stream(
     how many new pairs it found per segment to its own epoch folder, and the
     running count is the sum over those folders.  Either way the checkpoint
     under ``work`` makes a rerun resume where the last one stopped.  With
-    ``fmt="text"`` the files hold the plain visit lines.
+    ``fmt="text"`` the files hold the plain visit lines.  ``state_partitions`` should suit
+    the number of visitors that an exact stream will ever see; sketches need few.
     """
     stream = visit_stream(spark, source, files_per_batch, fmt)
     if exact:
@@ -70,7 +72,8 @@ def segment_reach_stream(
         def count_new(batch: DataFrame, epoch: int) -> None:
             sink(batch.groupBy("segment").agg(F.count("*").alias("users")), epoch)
 
-        drain(spark, new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new), f"{work}/checkpoint")
+        writer = new_pairs(stream).writeStream.outputMode("append").foreachBatch(count_new)
+        drain(spark, writer, f"{work}/checkpoint", state_partitions=state_partitions)
         counted = read_result(spark, deltas, "segment string, users bigint, epoch int")
         return counted.groupBy("segment").agg(F.sum("users").alias("users"))
     out = f"{work}/result"
@@ -78,7 +81,7 @@ def segment_reach_stream(
         spark,
         estimated_reach(stream).writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(out)),
         f"{work}/checkpoint",
-        state_partitions=SKETCH_STATE_PARTITIONS,
+        state_partitions=state_partitions or SKETCH_STATE_PARTITIONS,
     )
     return read_result(spark, out, "segment string, users double")
 
