@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, one written table per stage.
 
 Each stage takes (spark, docs, tables) and returns the documents it keeps, with the
-columns of ``documents``; the last returns where each piece of text lies in the packed
-sequences.  A stage's result is written before the next one starts, so a lost executor
+columns of ``documents``; the last returns the packed sequences with their token ids.  A stage's result is written before the next one starts, so a lost executor
 or a restart costs one stage at most.
 """
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.mixture import plan_mix, sampling_key, take_mix, text_quality, word_count
 from tessera.llm.near_duplicates import near_duplicates
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import pack_sequences
 from tessera.llm.secret_scan import redacted
 from tessera.llm.toxicity import fit_toxicity, toxicity_score
 from tessera.session import checkpoint_root, scratch_dir
@@ -55,8 +54,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every piece of text in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("ids")
+    """Sequences of 2048 tokens, with their ids and the place of every piece of text in them."""
+    return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

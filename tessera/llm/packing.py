@@ -19,26 +19,32 @@ from pyspark.sql import functions as F
 
 from tessera.llm.tokens import encoder
 from tessera.llm.words import bounded
-from tessera.session import checkpoint_root
+from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
 # Pieces packed together in one task; a group leaves at most a few sequences half full.
 GROUP_PIECES = 50_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+PLACES = "array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>"
+SEQUENCES = f"sequence_id long, ids binary, pieces {PLACES}"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, sequence_id long, offset long"
+# Sequences that are put together at once.
+TOGETHER = 500
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with their ids, which take two bytes each where all of a piece's fit."""
     schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "piece", "start", "length", "ids_crc32")] + [("ids", pa.binary())])
     schema = schema.set(1, pa.field("piece", pa.int32()))
     for batch in bounded(batches):
         rows = []
         for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1).to_pylist())):
-            ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+            ids = np.append(ids, np.uint32(end_id))
             for piece, start in enumerate(range(0, len(ids), capacity)):
-                part = ids[start : start + capacity].tobytes()
-                rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
+                part = ids[start : start + capacity]
+                data = part.astype("<u2" if part.max() < 1 << 16 else "<u4").tobytes()
+                rows.append((doc_id, piece, start, len(part), zlib.crc32(data), data))
         columns = list(zip(*rows)) if rows else [[]] * 6
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
@@ -74,37 +80,95 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
-def _place(group: pa.Table, capacity: int) -> pa.Table:
+def _place(group: pa.Table, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence number and offset of each piece of a group."""
     lengths = group["length"].to_numpy()
-    by_id = np.lexsort((group["piece"].to_numpy(), group["doc_id"].fill_null(-1).to_numpy(), lengths))
+    keys = [group[n].to_numpy() for n in ("ids_crc32", "piece")] + [group["doc_id"].fill_null(-1).to_numpy(), lengths]
+    by_id = np.lexsort(keys)
     # The rule suits a random order; few pieces can do better from the longest down.
     orders = np.random.default_rng(0).permutation(by_id), by_id[::-1]
     tried = [(order, *sum_of_squares(lengths[order], capacity)) for order in orders]
     order, *placed = min(tried, key=lambda x: x[1].max())
     sequence, offset = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
     sequence[order], offset[order] = placed
-    number = group["group"].to_numpy().astype(np.int64) << 32 | sequence
-    return group.drop_columns(["group"]).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset))
+    return sequence, offset
+
+
+def _join(group: int, batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """The sequences of a group, from its pieces."""
+    pieces = pa.Table.from_batches(batches)
+    sequence, offset = _place(pieces, capacity)
+    order = np.lexsort((offset, sequence))
+    limits = np.searchsorted(sequence[order], np.arange(sequence.max() + 2))
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("offset", pa.int64())])
+    for first in range(0, len(limits) - 1, TOGETHER):
+        cuts = limits[first : first + TOGETHER + 1]
+        at = order[cuts[0] : cuts[-1]]
+        part = pieces.take(pa.array(at)).combine_chunks()
+        wide = [
+            np.frombuffer(data.as_buffer(), "<u2" if len(data.as_buffer()) == 2 * length else "<u4").astype("<u4").tobytes()
+            for data, length in zip(part["ids"], part["length"].to_pylist())
+        ]
+        cuts = cuts - cuts[0]
+        ids = [b"".join(wide[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        places = [part[f.name].combine_chunks() for f in list(schema)[:-1]] + [pa.array(offset[at])]
+        places = pa.StructArray.from_arrays([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in places], fields=list(schema))
+        number = group << 32 | np.arange(first, first + len(ids))
+        yield pa.record_batch(
+            [pa.array(number), pa.array(ids, pa.binary()), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), places)],
+            names=["sequence_id", "ids", "pieces"],
+        )
+
+
+def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
+    """All documents (doc_id, text) as sequences of at most ``capacity`` tokens.
+
+    A document is its text's ids and ``end_id``; a null text is empty.  Only documents
+    longer than a sequence are cut.  Returns sequence_id, ids (as little-endian 32-bit
+    integers) and pieces: by offset in the sequence, each piece's doc_id, number in its
+    document, start (the document's ids before it), length and offset.  Rows that repeat
+    a doc_id are packed one by one.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
+    # Tokens of two bytes or more on average are assumed; the number of groups needn't be exact.
+    pieces = F.ceil((F.coalesce(F.octet_length("text"), F.lit(0)) + 1) / (2 * capacity))
+    groups = max(1, round((docs.agg(F.sum(pieces)).first()[0] or 0) / GROUP_PIECES))
+
+    def join(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _join(key[0].as_py(), batches, capacity)
+
+    rows = docs.mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECES)
+    # The checksum deals out rows that share a doc_id, or have none.
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int"))
+    return rows.groupBy("group").applyInArrow(join, SEQUENCES)
+
+
+def _split(batches: Iterator[pa.RecordBatch], keep_ids: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            rows = []
+            for sequence_id, ids, pieces in zip(*[c.to_pylist() for c in part.columns]):
+                for p in pieces:
+                    data = ids[4 * p["offset"] : 4 * (p["offset"] + p["length"])]
+                    kept = data if keep_ids else None
+                    rows.append((p["doc_id"], p["piece"], p["start"], p["length"], zlib.crc32(data), kept, sequence_id, p["offset"]))
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+            names = [c.split()[0] for c in PLACED.split(", ")]
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
 
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, keep_ids: bool = False
 ) -> DataFrame:
-    """Pack all documents (doc_id, text) into sequences of at most ``capacity`` tokens.
+    """Write the sequences of :func:`pack_sequences` to the shared folder and list their pieces from there.
 
-    A document is its text's ids and ``end_id``; a null text is empty.  Only documents
-    longer than a sequence are cut.  Returns per piece doc_id, piece, start (the
-    document's ids before it), length, ids_crc32 (over little-endian 32-bit ids), ids
-    (with ``keep_ids``, as such bytes, else null), sequence_id and offset.  Rows that repeat a
-    doc_id are packed one by one.
+    Returns per piece doc_id, piece, start, length, ids_crc32 (over little-endian 32-bit
+    ids), ids (with ``keep_ids``, as such bytes, else null), sequence_id and offset.
     """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    cut = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity, keep_ids=keep_ids)
-    pieces = docs.mapInArrow(cut, PIECES).checkpoint()
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
-    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
-    return pieces.groupBy("group").applyInArrow(lambda group: _place(group, capacity), PLACED)
+    path = scratch_dir(docs.sparkSession, "sequences")
+    pack_sequences(docs, tokenizer, end_id, capacity).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(SEQUENCES).parquet(path).mapInArrow(partial(_split, keep_ids=keep_ids), PLACED)
 
 
 def run_pack_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
