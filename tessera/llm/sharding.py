@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
 
@@ -60,25 +60,26 @@ def in_order(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.join(F.broadcast(parts), "part").withColumn("position", position).drop("part", "place", "first")
 
 
-def shard_documents(docs: DataFrame, dimensions: dict[str, Column], shards: int = 8) -> DataFrame:
-    """Deal documents into ``shards`` runs of a Hilbert curve; their row counts differ by one at most.
+def write_shards(docs: DataFrame, path: str, dimensions: dict[str, Column], shards: int = 8) -> None:
+    """Write whole documents in ``shards`` runs of a Hilbert curve; their row counts differ by one at most.
 
     ``docs`` needs doc_id and text.  A dimension is any column expression with few
     distinct values; these are numbered in order, nulls last, and shrunk to the curve's
-    grid.  Ties on the curve go by text checksum and doc_id.  Returns doc_id, size (UTF-8
-    bytes plus one), text_crc32, the dimensions, curve, shard and slot (from 0 in each
-    shard).  A null text is empty; equal rows are placed one by one.
+    grid.  Ties on the curve go by text checksum and doc_id; equal rows are placed one
+    by one.  Files lie in a folder per shard, in curve order, and hold doc_id, text, the
+    dimensions, curve and, in ``fields``, all other columns of ``docs``.
     """
-    checkpoint_root(docs.sparkSession)
     names = list(dimensions)
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        *[c.alias(n) for n, c in dimensions.items()],
-    ).checkpoint()
+    others = [F.struct(*rest).alias("fields")] if (rest := [c for c in docs.columns if c not in ("doc_id", "text")]) else []
+    staged = scratch_dir(docs.sparkSession, "shard-rows")
+    docs.select(
+        "doc_id", "text", *[c.alias(n) for n, c in dimensions.items()], *others,
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.monotonically_increasing_id().alias("row"),
+    ).write.option("compression", "zstd").parquet(staged)
+    docs = docs.sparkSession.read.parquet(staged)
 
     bits = 60 // max(1, len(names))
-    cells = rows.select(*names).distinct()
+    cells = docs.select(*names).distinct()
     for name in names:
         cells = cells.withColumn(f"{name}_cell", F.dense_rank().over(Window.orderBy(F.col(name).asc_nulls_last())) - 1)
     used = cells.agg(*[F.max(f"{n}_cell") for n in names]).first()
@@ -90,14 +91,46 @@ def shard_documents(docs: DataFrame, dimensions: dict[str, Column], shards: int
     def curve(*columns: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.column_stack(columns), bits))
 
-    cells = cells.select(*[F.col(n).alias(f"{n}_of") for n in names], curve(*stretched).alias("curve"))
+    cells = cells.select(*[F.col(n).alias(f"{n}_of") for n in names], curve(*stretched).alias("curve")).checkpoint()
     same = [F.col(n).eqNullSafe(F.col(f"{n}_of")) for n in names]
-    rows = rows.join(cells, same).drop(*[f"{n}_of" for n in names])
-    rows = in_order(rows, "curve", "text_crc32", "doc_id")
-    count = max(1, rows.count())
-    shard = F.expr(f"(position * {shards}) div {count}")
-    first = F.expr(f"(shard * {count} + {shards - 1}) div {shards}")
-    return rows.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("position") - first).drop("position")
+    docs = docs.join(F.broadcast(cells), same).drop(*[f"{n}_of" for n in names])
+
+    # Keys alone are put in order first; the first key of each shard then tells where a document goes.
+    keys = ["curve", "text_crc32", "doc_id", "row"]
+    order = in_order(docs.select(*keys), *keys)
+    count = max(1, order.count())
+    shard = F.expr(f"cast((position * {shards}) div {count} as int)")
+    first = F.expr(f"((position * {shards}) div {count} * {count} + {shards - 1}) div {shards}")
+    starts = order.where(F.col("position") == first).agg(F.collect_list(F.struct(F.struct(*keys).alias("key"), shard.alias("shard"))).alias("starts"))
+    passed = F.filter("starts", lambda start: start["key"] <= F.struct(*keys))
+    docs = docs.crossJoin(F.broadcast(starts)).withColumn("shard", F.array_max(F.transform(passed, lambda start: start["shard"])))
+    docs = docs.drop("starts").repartitionByRange(*keys).sortWithinPartitions("shard", *keys)
+    docs.drop("text_crc32", "row").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+
+
+def shard_documents(docs: DataFrame, dimensions: dict[str, Column], shards: int = 8) -> DataFrame:
+    """Write documents with :func:`write_shards` to the shared folder and list them from there.
+
+    Returns doc_id, size (UTF-8 bytes plus one), text_crc32, the dimensions, curve, shard
+    and slot (from 0 in each shard).  A null text is empty.
+    """
+    spark = docs.sparkSession
+    path = scratch_dir(spark, "shards")
+    write_shards(docs, path, dimensions, shards)
+    kinds = docs.select("doc_id", "text", *[c.alias(n) for n, c in dimensions.items()]).schema
+    rows = spark.read.schema(kinds.add("curve", "long").add("shard", "integer")).parquet(path)
+    rows = rows.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+
+    # Files are numbered in curve order.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    earlier = Window.partitionBy("shard").orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("shard", "file").agg(F.count("*").alias("n"))
+    files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+    text = F.coalesce("text", F.lit(""))
+    return rows.join(F.broadcast(files), "file").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        *dimensions, "curve", "shard", (F.col("first") + F.col("at")).alias("slot"),
+    )
 
 
 def run_shard_documents(spark: SparkSession, tables: str) -> DataFrame:
