@@ -1,17 +1,21 @@
 """Quality rules whose cutoffs carry a guarantee, in DataFrame operations only.
 
-A rule rejects a document in which some share (of symbols, capitals, repeated words,
-repeated lines) reaches a cutoff.  Labelled documents decide each rule's cutoffs per
-stratum: from the laxest down, a cutoff is proven if the exact binomial probability of
-seeing so few good documents rejected, were the true rate at its limit, is small
-enough.  Testing stops at the first cutoff that isn't, so all cutoffs of one rule share
-one test level, and that level is split among rules and strata.  With confidence
-``1 - doubt``, no stratum then loses more than ``risk`` of its good documents.  Among proven
-cutoffs the one that tells bad from good best is used; a rule without one rejects nothing.
+Each rule measures some share of a document (symbols, capitals, repeated words, repeated
+lines).  One joint score per stratum is the largest share in units of what good documents
+reach; a quarter of the labelled documents sets these units.  The others decide the
+score's cutoff: from the laxest down, a cutoff is proven if the exact binomial
+probability of seeing so few good documents rejected, were the true rate at its limit, is
+small enough.  Testing stops at the first cutoff that isn't, so all cutoffs of a stratum
+share one test level.  Strata with too few labels to prove any cutoff are tested as one.
+With confidence ``1 - doubt``, no tested stratum then loses more than ``risk`` of its good
+documents.  Among proven cutoffs the one that tells bad from good best is used.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 # Cutoffs per rule: shares of 1/STEPS, 2/STEPS, ... 1.
 STEPS = 200
+# Cutoffs of the joint score per unit.
+JOINT_STEPS = 20
 
 RULES = {
     "symbols": "try_divide(n_symbols, word_chars)",
@@ -83,12 +89,14 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, start, add, lambda state: F.least(state["total"], F.lit(1.0)))
 
 
-def proven_cutoffs(labelled: DataFrame, risk: float, doubt: float) -> DataFrame:
+def proven_cutoffs(labelled: DataFrame, risk: float, doubt: float, rules: Collection[str] = tuple(RULES)) -> DataFrame:
     """The cutoff (in steps) of each rule that has one, from rows (stratum, good, <rule>_step).
 
+    Risk and doubt are split among the rules, and doubt among the strata.
+
     Returns stratum, rule, cutoff.
     """
-    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"{r}_step").alias("step")) for r in RULES]))
+    steps = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"{r}_step").alias("step")) for r in rules]))
     rows = labelled.select("stratum", "good", steps.alias("s")).select("stratum", "good", "s.*")
     counts = rows.groupBy("stratum", "rule", "step").agg(
         F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")
@@ -101,11 +109,11 @@ def proven_cutoffs(labelled: DataFrame, risk: float, doubt: float) -> DataFrame:
         F.sum("good").over(down).alias("lost"), F.sum("bad").over(down).alias("caught"),
         F.sum("good").over(rule).alias("n_good"), F.sum("bad").over(rule).alias("n_bad"),
     )
-    limit = risk / len(RULES)
+    limit = risk / len(rules)
     chance = F.when(F.col("lost") >= limit * F.col("n_good"), 1.0).otherwise(
         binomial_at_most(F.col("lost"), F.col("n_good"), limit)
     )
-    proven = F.min((chance * F.col("strata") * len(RULES) <= doubt).cast("int")).over(down) == 1
+    proven = F.min((chance * F.col("strata") * len(rules) <= doubt).cast("int")).over(down) == 1
     gain = F.try_divide("caught", "n_bad") - F.try_divide("lost", "n_good")
     counts = counts.withColumn("proven", proven).withColumn("gain", gain)
     best = F.max_by("step", F.struct("gain", "step"))
@@ -128,15 +136,26 @@ def filter_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", ri
     rows = rows.checkpoint()
 
     labels = labels.where("quality is not null").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
-    cutoffs = proven_cutoffs(rows.where("not base_failed").join(labels, "doc_id"), risk, doubt)
-    cutoffs = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
-        *[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in RULES]
-    )
-    rejected = F.lit(False)
-    for r in RULES:
-        rejected = rejected | F.coalesce(F.col(f"{r}_step") >= F.col(f"{r}_cutoff"), F.lit(False))
-    rows = rows.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
-    return rows.withColumn("kept", ~F.col("base_failed") & ~rejected)
+    own = F.coalesce(F.concat(F.lit("="), "stratum"), F.lit("none"))
+    labelled = rows.where("not base_failed").join(labels, "doc_id").withColumn("own", own)
+    labelled = labelled.withColumn("sets_units", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).checkpoint()
+
+    # So many good documents, none of them rejected, prove a cutoff.
+    enough = math.log(doubt / max(1, labelled.select("own").distinct().count())) / math.log(1 - risk)
+    large = labelled.where("good and not sets_units").groupBy("own").count().where(F.col("count") >= enough)
+    large = large.select("own", F.col("own").alias("tested")).checkpoint()
+    in_tested = lambda part: part.join(F.broadcast(large), "own", "left").withColumn("tested", F.coalesce("tested", F.lit("rest")))
+
+    labelled = in_tested(labelled)
+    reached = [F.percentile(f"{r}_step", F.lit(1 - risk / len(RULES))).alias(f"{r}_unit") for r in RULES]
+    units = labelled.where("good and sets_units").groupBy("tested").agg(*reached).checkpoint()
+    shares = [F.col(f"{r}_step") / (F.coalesce(f"{r}_unit", F.lit(0)) + 1) for r in RULES]
+    scored = lambda part: part.join(F.broadcast(units), "tested", "left").withColumn("joint_step", F.floor(F.greatest(*shares) * JOINT_STEPS))
+
+    tests = scored(labelled.where("not sets_units")).select(F.col("tested").alias("stratum"), "good", "joint_step")
+    cutoffs = proven_cutoffs(tests, risk, doubt, ["joint"]).select(F.col("stratum").alias("tested"), "cutoff")
+    rows = scored(in_tested(rows.withColumn("own", own))).join(F.broadcast(cutoffs), "tested", "left")
+    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("joint_step") >= F.col("cutoff"), F.lit(False)))
 
 
 def run_filter_quality(spark: SparkSession, tables: str) -> DataFrame:
