@@ -13,7 +13,9 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -34,7 +36,10 @@ _FORMS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-_BASE64_LINES = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Line breaks, also as written out in JSON strings.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
+_BASE64_LINES = re.compile(rf"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+_BREAKS = re.compile(_BREAK)
 _HEX_BYTES = re.compile(r"[0-9A-Fa-f]{64,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -73,6 +78,40 @@ def is_key(data: bytes) -> bool:
     return values >= 2
 
 
+def _key_digits(digits: str) -> int | None:
+    """How many of the base64 digits the key that they start with takes, by the length in its header."""
+    if digits.startswith("b3BlbnNzaC1rZXktdjEA"):
+        return len(digits)
+    if digits[:1] != "M" or len(digits) < 32:  # a DER sequence starts with M
+        return None
+    end = _der_end(base64.b64decode(digits[:8]), 0, len(digits) * 3 // 4)
+    if end is None:
+        return None
+    n = -(-end * 4 // 3)
+    return n if is_key(base64.b64decode(digits[:n] + "=" * (-n % 4))[:end]) else None
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Where keys in base64 start and end; each starts a line or follows another key."""
+    for m in _BASE64_LINES.finditer(text):
+        run = m[0].rstrip("=")
+        breaks = [b.span() for b in _BREAKS.finditer(run)]
+        starts, ends = [0, *[b for _, b in breaks]], [*[a for a, _ in breaks], len(run)]
+        digits = "".join(run[a:b] for a, b in zip(starts, ends))
+        first = [0, *accumulate(b - a for a, b in zip(starts, ends))]  # digits before each line
+        line = at = 0
+        while line < len(starts):
+            at = max(at, first[line])
+            if n := _key_digits(digits[at:] if digits[at : at + 1] in ("M", "b") else ""):
+                last = bisect_left(first, at + n) - 1
+                end = starts[last] + at + n - first[last]
+                yield m.start() + starts[line] + at - first[line], m.end() if end == len(run) else m.start() + end
+                at += n
+                line = bisect_right(first, at) - 1
+            else:
+                line += 1
+
+
 def _is_signed_token(text: str) -> bool:
     head = text.split(".", 1)[0]
     try:
@@ -89,14 +128,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if kind == "access" and "AKIA" not in text:
             continue
         found += [(kind, *m.span()) for m in form.finditer(text) if len(m[group]) >= least]
-    for m in _BASE64_LINES.finditer(text):
-        digits = re.sub(r"[\r\n=]", "", m[0])
-        try:
-            if is_key(base64.b64decode(digits + "=" * (-len(digits) % 4))):
-                found.append(("key", *m.span()))
-        except binascii.Error:
-            pass
-    found += [("key", *m.span()) for m in _HEX_BYTES.finditer(text) if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0]))]
+    found += [("key", *span) for span in _base64_keys(text)]
+    for m in _HEX_BYTES.finditer(text):
+        data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
+        end = _der_end(data, 0, len(data)) if data[0] == 0x30 else len(data)
+        if end and is_key(data[:end]):
+            found.append(("key", m.start(), m.start() + 2 * end))
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
