@@ -31,10 +31,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, 80 % in common."""
-    path = scratch_dir(spark, "near-copies")
-    near_duplicates(docs).where("not kept").select("doc_id").write.parquet(path)
+    # A doc_id may be missing or repeated, so each row gets a key of its own, which stays once it is written.
+    columns, keyed, path = docs.columns, scratch_dir(spark, "keyed"), scratch_dir(spark, "near-copies")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(keyed)
+    docs = spark.read.parquet(keyed)
+    copies = near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text")).where("not kept")
+    copies.select(F.col("doc_id").alias("row_key")).write.parquet(path)
     # Read back, the list has a known size: Spark broadcasts a short one and leaves the texts in place.
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(spark.read.parquet(path), "row_key", "left_anti").select(columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
