@@ -1,7 +1,7 @@
 """Breadth-first search over an edge DataFrame.
 
-Each level is one frontier join against the edges (partitioned by source
-once and kept cached), an anti join against the vertices already reached,
+Each level is one frontier join against the edges (laid out by source once,
+see :mod:`tessera.operators.edges`), an anti join against the vertices already reached,
 and one aggregate that keeps a single path per newly reached vertex: the
 smallest vertex sequence, compared element by element.  That choice is exact
 for the whole search because the smallest shortest path to a vertex always
@@ -17,10 +17,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.edges import place_edges
 from tessera.session import checkpoint_root
 
 
@@ -33,10 +33,7 @@ class SearchResult:
 
 
 def clean_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct directed edges without nulls or self-loops.
-
-    They stay spread by both ends, so the edges of a widely followed vertex lie in many tasks.
-    """
+    """Distinct directed edges without nulls or self-loops."""
     return (
         edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
@@ -61,7 +58,6 @@ def breadth_first(
     and ``found`` tells whether it was reached.
     """
     checkpoint_root(spark)
-    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     level = spark.createDataFrame([(source,)], "vertex bigint").select(
         "vertex",
         F.lit(0).alias("hops"),
@@ -69,35 +65,33 @@ def breadth_first(
     )
     if target is not None and source == target:
         return SearchResult(level, True)
+    placed = place_edges(edges)
     # Every level is checkpointed once; the visited set is the union of those
     # checkpoints, so its lineage stays shallow without being rewritten per level.
     levels = [level.select("vertex", "hops").checkpoint()]
     hops = 0
-    try:
-        while max_hops is None or hops < max_hops:
-            hops += 1
-            visited = reduce(DataFrame.unionByName, levels)
-            step = level.join(edges, level["vertex"] == edges["src"]).select(
-                F.col("dst").alias("vertex"),
-                *([F.array_append("path", F.col("dst")).alias("path")] if with_paths else []),
-            )
-            fresh = step.join(visited, "vertex", "left_anti")
-            if with_paths:
-                fresh = fresh.groupBy("vertex").agg(F.min("path").alias("path"))
-            else:
-                fresh = fresh.distinct()
-            level = fresh.select(
-                "vertex", F.lit(hops).alias("hops"), *(["path"] if with_paths else [])
-            ).checkpoint()
-            if level.isEmpty():
-                break
-            if target is not None:
-                hit = level.where(F.col("vertex") == target)
-                if not hit.isEmpty():
-                    return SearchResult(hit, True)
-            levels.append(level.select("vertex", "hops"))
-    finally:
-        edges.unpersist()
+    while max_hops is None or hops < max_hops:
+        hops += 1
+        visited = reduce(DataFrame.unionByName, levels)
+        step = placed.follow(level).select(
+            F.col("dst").alias("vertex"),
+            *([F.array_append("path", F.col("dst")).alias("path")] if with_paths else []),
+        )
+        fresh = step.join(visited, "vertex", "left_anti")
+        if with_paths:
+            fresh = fresh.groupBy("vertex").agg(F.min("path").alias("path"))
+        else:
+            fresh = fresh.distinct()
+        level = fresh.select(
+            "vertex", F.lit(hops).alias("hops"), *(["path"] if with_paths else [])
+        ).checkpoint()
+        if level.isEmpty():
+            break
+        if target is not None:
+            hit = level.where(F.col("vertex") == target)
+            if not hit.isEmpty():
+                return SearchResult(hit, True)
+        levels.append(level.select("vertex", "hops"))
     if target is not None:
         return SearchResult(level.limit(0), False)
     return SearchResult(reduce(DataFrame.unionByName, levels), True)

@@ -60,3 +60,25 @@ def shared_member_counts(
     )
     pairs = left.join(right, [*keys, "m", "b1", "b2"]).where(F.col("owner1") < F.col("owner2"))
     return pairs.groupBy(*keys, "owner1", "owner2").agg(F.count("*").alias("n"))
+
+
+def two_step_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """``start, end, n``: over how many vertices two edges lead from ``start`` to ``end``.
+
+    ``edges`` are distinct ``src, dst`` pairs.  A vertex with ``i`` edges in and ``o`` out joins ``i * o``
+    paths, so its incoming and its outgoing edges are split into blocks that meet block by block.
+    Paths are counted within each task before they are sent on.
+    """
+    ends = F.array(F.struct(F.col("dst").alias("via"), F.lit(1).alias("i"), F.lit(0).alias("o")), F.struct(F.col("src").alias("via"), F.lit(0).alias("i"), F.lit(1).alias("o")))
+    degrees = edges.select(F.inline(ends)).groupBy("via").agg(F.sum("i").alias("i"), F.sum("o").alias("o")).where("i > 0 and o > 0")
+    blocks = degrees.select("via", *[F.ceil(F.col(c) / block_size).cast("int").alias(c) for c in "io"])
+    many = blocks.where("i > 1 or o > 1").select(F.col("via").alias("hub"), "i", "o")  # the rest have one block each way
+
+    def blocked(via: str, other: str, own: str, across: str, name: str) -> DataFrame:
+        rows = edges.join(many, F.col(via) == F.col("hub"), "left")
+        mine = F.pmod(F.xxhash64(other), F.coalesce(own, F.lit(1))).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(across, F.lit(1)) - 1))
+        return rows.select(F.col(via).alias("via"), F.col(other).alias(name), mine.alias(f"{own}_block"), every.alias(f"{across}_block"))
+
+    paths = blocked("dst", "src", "i", "o", "start").join(blocked("src", "dst", "o", "i", "end"), ["via", "i_block", "o_block"])
+    return paths.groupBy("start", "end").agg(F.count("*").alias("n"))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.bfs import breadth_first, clean_edges
+from tessera.operators.pagerank import page_ranks
+from tessera.operators.pairs import two_step_counts
+from tessera.operators.topk import top_k_per_group
 from tessera.session import input_bytes, shuffle_partitions_for
 from tessera.sources.delimited import read_delimited
 from tessera.sources.tables import read_table
@@ -130,6 +133,47 @@ SELECT vertex, CAST(min(hops) AS INTEGER) AS hops FROM r GROUP BY vertex
 """
 
 
+def follower_pagerank(rows: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Influence of every account named in the graph: its PageRank, all ranks adding up to 1.
+
+    Accounts pass their rank on to those they follow; accounts that follow nobody pass it on to
+    everybody.  Repeated follows count once and self-follows not at all.
+    """
+    accounts = rows.select(F.explode(F.array("user_id", "follower_id")).alias("vertex")).where("vertex is not null").distinct()
+    return page_ranks(accounts, follow_edges(rows), damping, tolerance).withColumnRenamed("vertex", "account_id")
+
+
+def run_follower_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follower_pagerank(follows(spark, tables_dir))
+
+
+def follow_suggestions(rows: DataFrame, k: int = 10) -> DataFrame:
+    """For every account, the ``k`` accounts it doesn't follow yet that most of those it follows do.
+
+    ``n`` counts the followed accounts that follow the suggested one; ties go to the smaller id.
+    Existing follows join the path counts as marks, so one aggregate both counts and leaves them out.
+    """
+    edges = follow_edges(rows)
+    paths = two_step_counts(edges).where("start != end").select("start", "end", "n", F.lit(0).alias("known"))
+    known = edges.select(F.col("src").alias("start"), F.col("dst").alias("end"), F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("known"))
+    found = paths.unionByName(known).groupBy("start", "end").agg(F.sum("n").alias("n"), F.max("known").alias("known")).where("known = 0")
+    best = top_k_per_group(found, ["start"], [F.col("n").desc(), F.col("end").asc()], k)
+    return best.select(F.col("start").alias("account_id"), "rank", F.col("end").alias("suggested_id"), "n")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS a, user_id AS b FROM follows WHERE follower_id IS NOT NULL AND follower_id <> user_id),
+c AS (SELECT x.a, y.b AS c, count(*) AS n FROM e x JOIN e y ON x.b = y.a WHERE x.a <> y.b GROUP BY 1, 2),
+r AS (SELECT a, c, n, row_number() OVER (PARTITION BY a ORDER BY n DESC, c) AS r
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.a = c.a AND e.b = c.c))
+SELECT a AS account_id, CAST(r AS INTEGER) AS rank, c AS suggested_id, CAST(n AS BIGINT) AS n FROM r WHERE r <= 10
+"""
+
+
+def run_follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follow_suggestions(follows(spark, tables_dir))
+
+
 FOLLOW_TSV_SCHEMA = "user_id bigint, follower_id bigint"
 
 

@@ -1,14 +1,20 @@
 import conftest
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows, duck_frame
 
-from tessera.operators.pairs import shared_member_counts
+from tessera.operators.edges import place_edges
+from tessera.operators.pagerank import page_ranks
+from tessera.operators.pairs import shared_member_counts, two_step_counts
 from tessera.plans import friends, graph
 
 CASES = [
     ("follower_degree", graph.run_follower_degree, graph.FOLLOWER_DEGREE_SQL),
     ("mutual_follows", graph.run_mutual_follows, graph.MUTUAL_FOLLOWS_SQL),
     ("hop_distances", graph.run_hop_distances, graph.HOP_DISTANCES_SQL),
+    ("follow_suggestions", graph.run_follow_suggestions, graph.FOLLOW_SUGGESTIONS_SQL),
     ("common_friends", friends.run_common_friends, friends.COMMON_FRIENDS_SQL),
     ("common_friends_by_batch", friends.run_common_friends_by_batch, friends.COMMON_FRIENDS_BY_BATCH_SQL),
     ("popular_friends", friends.run_popular_friends, friends.POPULAR_FRIENDS_SQL),
@@ -113,3 +119,73 @@ def test_shortest_path_matches_in_memory_search(spark, folder):
     tables = f"{conftest.DATA_ROOT}/{folder}"
     got = [tuple(r) for r in graph.run_shortest_path(spark, tables).collect()]
     assert got == _python_shortest_path(tables)
+
+
+def exact_ranks(accounts, edges):
+    """Ranks from the linear equations that define them."""
+    at = {v: i for i, v in enumerate(sorted(accounts))}
+    n = len(at)
+    flow = np.zeros((n, n))
+    for s, d in set(edges):
+        if s != d:
+            flow[at[d], at[s]] = 1
+    out = flow.sum(axis=0)
+    flow = np.where(out > 0, flow / np.maximum(out, 1), 1 / n)
+    ranks = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    return {v: ranks[i] for v, i in at.items()}
+
+
+def test_pagerank_equals_the_direct_solution(spark):
+    pairs = [(i, 1) for i in range(2, 60)] + [(1, i) for i in range(2, 9)] + [(5, 6), (5, 6), (6, 5), (7, 7), (70, 70)]
+    rows = _edges(spark, pairs).union(spark.createDataFrame([(80, None)], "user_id bigint, follower_id bigint"))
+    got = {r.account_id: r["rank"] for r in graph.follower_pagerank(rows).collect()}
+    want = exact_ranks({v for p in pairs for v in p} | {80}, pairs)
+    assert got.keys() == want.keys() and all(abs(got[v] / want[v] - 1) < 1e-3 for v in want)
+    assert abs(sum(got.values()) - 1) < 1e-9
+    lowest = {got[v] for v in (9, 59, 70, 80)}
+    assert len(lowest) == 1 and min(got.values()) in lowest
+    split = page_ranks(rows.select(F.col("user_id").alias("vertex")).union(rows.select("follower_id")).where("vertex is not null").distinct(), graph.follow_edges(rows), edges_per_part=3)
+    assert all(abs(r["rank"] / want[r.vertex] - 1) < 1e-3 for r in split.collect())
+    assert graph.follower_pagerank(rows.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pagerank_of_whole_tables(spark, folder):
+    tables = f"{conftest.DATA_ROOT}/{folder}"
+    rows = [tuple(int(v) if pd.notna(v) else None for v in r) for r in duck_frame(tables, "SELECT follower_id, user_id FROM follows").itertuples(index=False)]
+    want = exact_ranks({v for r in rows for v in r if v is not None}, [r for r in rows if None not in r])
+    got = {r.account_id: r["rank"] for r in graph.run_follower_pagerank(spark, tables).collect()}
+    assert got.keys() == want.keys() and all(abs(got[v] / want[v] - 1) < 1e-3 for v in want)
+
+
+@pytest.mark.parametrize("block_size", [1, 3, 1024])
+def test_two_step_counts_equal_brute_force(spark, block_size):
+    pairs = {(a, 0) for a in range(1, 15)} | {(0, c) for c in range(5, 25)} | {(3, 7), (7, 3), (3, 9), (9, 20)}
+    want = {}
+    for a, b in pairs:
+        for x, c in pairs:
+            if b == x:
+                want[a, c] = want.get((a, c), 0) + 1
+    edges = spark.createDataFrame(sorted(pairs), "src bigint, dst bigint")
+    assert {(r.start, r.end): r.n for r in two_step_counts(edges, block_size).collect()} == want
+
+
+def test_everybody_follows_one_account(spark):
+    pairs = [(a, 1) for a in range(2, 30)] + [(1, c) for c in range(20, 40)] + [(2, 3), (3, 35)]
+    got = [tuple(r)[1:] for r in graph.follow_suggestions(_edges(spark, pairs)).where("account_id = 2").orderBy("rank").collect()]
+    assert got == [(1, 35, 2), *((i, 18 + i, 1) for i in range(2, 11))]
+
+
+def test_steps_leave_placed_edges_where_they_are(spark):
+    edges = spark.createDataFrame([(1, c) for c in range(50)] + [(c, 1) for c in range(2, 50)], "src bigint, dst bigint")
+    placed = place_edges(edges, edges_per_part=7)
+    assert [tuple(r) for r in placed.hubs.collect()] == [(1, 8)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        step = placed.follow(spark.createDataFrame([(1, "x"), (2, "y"), (99, "z")], "vertex bigint, name string"))
+        assert sorted((r.name, r.dst) for r in step.collect()) == sorted([("x", c) for c in range(50)] + [("y", 1)])
+        plan = step._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    final = plan.split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in final and "hashpartitioning(src" not in final
