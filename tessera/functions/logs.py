@@ -12,6 +12,8 @@ SURROUNDING_SPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
 HEADER = r"^\[\d{4}-\d{2}-\d{2}\.\d{2}:\d{2}:\d{2}\] \[[^\]/]*/([A-Z]+)\]: "
 # Exception line: a class name ending in Exception or Error, optionally ": message".
 EXCEPTION_LINE = r"(?s)^[A-Za-z_$][\w$.]*(Exception|Error)(: .*)?$"
+# Time, thread and message of a header line.
+HEADER_PARTS = HEADER.replace(r"[^\]/]*", r"([^\]/]*)")
 FRAME_PREFIX = "\tat"
 CAUSE_PREFIX = "Caused"
 CAUSED_BY = "Caused by: "
@@ -39,6 +41,19 @@ def severity(line: Column) -> Column:
     return F.regexp_extract(line, HEADER, 1)
 
 
+def header_time(line: Column) -> Column:
+    """A header's time, read as UTC; null if there is no such time."""
+    return F.try_to_timestamp(F.concat(F.substr(line, F.lit(2), F.lit(19)), F.lit(" UTC")), F.lit("yyyy-MM-dd.HH:mm:ss VV"))
+
+
+def header_thread(line: Column) -> Column:
+    return F.regexp_extract(line, HEADER_PARTS, 1)
+
+
+def header_message(line: Column) -> Column:
+    return right_trimmed(F.regexp_replace(line, HEADER, ""))
+
+
 def cause_class(line: Column) -> Column:
     """Class named by a 'Caused by: ' line, up to the first ':' and trimmed."""
     after = F.substr(line, F.lit(len(CAUSED_BY) + 1))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.fiscal import (
@@ -36,6 +36,7 @@ from tessera.functions.fiscal import (
 )
 from tessera.operators.ordered import with_carried, with_neighbour
 from tessera.operators.topk import top_k
+from tessera.session import scratch_dir
 from tessera.sources.tables import read_table
 
 SHIFT_EVENTS = [RECEIPT, OPEN_SHIFT, CLOSE_SHIFT]
@@ -667,3 +668,98 @@ SELECT kkt_reg_id, shift_number, receipts, total FROM s WHERE opened_ms IS NULL
 
 def run_shifts_without_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts_without_open(feed(spark, tables_dir))
+
+
+# Document numbers per task where a drive's numbers are searched for gaps.
+NUMBERS_PER_CHUNK = 100_000
+
+
+def document_number_gaps(docs: DataFrame, numbers_per_chunk: int = NUMBERS_PER_CHUNK) -> DataFrame:
+    """Runs of document numbers that a fiscal drive skipped between two that it used.
+
+    ``docs`` is the raw feed.  Numbers are searched in ranges whose edges are then joined up, so a
+    drive with very many documents is no single task, and a gap may span any number of ranges.
+    Repeated numbers are neighbours without a gap.
+    """
+    used = docs.select("fs_id", F.col("content.fiscal_document_number").cast("bigint").alias("number"))
+    used = used.where(F.col("fs_id").isNotNull() & F.col("number").isNotNull())
+    paired = with_neighbour(used, ["fs_id"], ["number"], ["number"], chunk=F.floor(F.col("number") / numbers_per_chunk))
+    following = F.col("next.number")
+    return paired.where(following > F.col("number") + 1).select(
+        "fs_id", (F.col("number") + 1).alias("first_missing"), (following - 1).alias("last_missing"), (following - F.col("number") - 1).alias("missing")
+    )
+
+
+DOCUMENT_NUMBER_GAPS_SQL = """
+WITH u AS (SELECT DISTINCT fs_id, CAST(content.fiscal_document_number AS BIGINT) AS n FROM fiscal_docs
+           WHERE fs_id IS NOT NULL AND content.fiscal_document_number IS NOT NULL),
+p AS (SELECT *, lead(n) OVER (PARTITION BY fs_id ORDER BY n) AS m FROM u)
+SELECT fs_id, n + 1 AS first_missing, m - 1 AS last_missing, m - n - 1 AS missing FROM p WHERE m > n + 1
+"""
+
+
+def run_document_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return document_number_gaps(read_table(spark, tables_dir, "fiscal_docs"))
+
+
+def receipt_lines(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(lines, unusable)``: the item lists of all receipts, and the receipts whose list can't be used.
+
+    ``docs`` is the raw feed; each document counts once.  ``lines`` has document_id and ``items``, an array
+    of name, quantity and sum.  A list is unusable, as a whole, if its text isn't a JSON array of objects
+    that all have a text as name and whole numbers, written without point or exponent, as quantity and sum.
+    """
+    receipts = one_copy(docs.where(F.col("subtype") == RECEIPT).select("document_id", F.col("content.items").alias("text")), ["text"])
+    receipts = receipts.where(F.col("text").isNotNull())
+    # The parser stops after the first value.  Text that closes one bracket too early to hide more behind
+    # it can do so in an array or in an object, but not in both.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("text"), F.lit("]"))) == 1
+    parsed = F.try_parse_json(F.concat(F.lit('{"items":'), F.col("text"), F.lit("}")))
+    rows = receipts.select("document_id", F.when(whole, F.try_variant_get(parsed, "$.items", "array<variant>")).alias("values"))
+
+    def kind(value: Column, field: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant"))
+
+    def usable(value: Column) -> Column:
+        fits = (kind(value, "name") == "STRING") & (kind(value, "quantity") == "BIGINT") & (kind(value, "sum") == "BIGINT")
+        return F.coalesce(fits, F.lit(False))
+
+    item = lambda v: F.struct(
+        F.try_variant_get(v, "$.name", "string").alias("name"), F.try_variant_get(v, "$.quantity", "bigint").alias("quantity"),
+        F.try_variant_get(v, "$.sum", "bigint").alias("sum"),
+    )
+    rows = rows.withColumn("usable", F.coalesce(F.forall("values", usable), F.lit(False)))
+    return rows.where("usable").select("document_id", F.transform("values", item).alias("items")), rows.where("not usable").select("document_id")
+
+
+def product_sales(lines: DataFrame) -> DataFrame:
+    """Receipts, quantity and revenue per product name, from :func:`receipt_lines`.
+
+    Lines are summed up per receipt and product first, so a receipt that lists a product twice counts once.
+    A sum beyond the range of bigint is null.
+    """
+    sold = lines.select("document_id", F.inline("items"))
+    per_receipt = sold.groupBy("document_id", "name").agg(F.try_sum("quantity").alias("quantity"), F.try_sum("sum").alias("sum"))
+    return per_receipt.groupBy("name").agg(
+        F.count("*").alias("receipts"), F.try_sum("quantity").alias("quantity"), F.try_sum("sum").alias("revenue")
+    )
+
+
+# Reads every list as it is; the tables it is compared on hold no numbers with a point or exponent.
+PRODUCT_SALES_SQL = """
+WITH d AS (SELECT DISTINCT document_id, content.items AS t FROM fiscal_docs WHERE subtype = 'receipt' AND json_valid(content.items)),
+l AS (SELECT document_id, unnest(CAST(t AS JSON[])) AS j FROM d WHERE json_type(t) = 'ARRAY'),
+v AS (SELECT document_id, j->>'name' AS name, json_type(j, '$.name') = 'VARCHAR' AND json_type(j, '$.quantity') IN ('UBIGINT', 'BIGINT')
+        AND json_type(j, '$.sum') IN ('UBIGINT', 'BIGINT') AS ok,
+        TRY_CAST(j->>'quantity' AS BIGINT) AS q, TRY_CAST(j->>'sum' AS BIGINT) AS s FROM l),
+b AS (SELECT document_id FROM v WHERE ok IS NOT TRUE OR q IS NULL OR s IS NULL)
+SELECT name, count(DISTINCT document_id) AS receipts, CAST(sum(q) AS BIGINT) AS quantity, CAST(sum(s) AS BIGINT) AS revenue
+FROM v WHERE document_id NOT IN (SELECT document_id FROM b) GROUP BY name
+"""
+
+
+def run_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of all products; receipts whose item list can't be used are written beside them."""
+    lines, unusable = receipt_lines(read_table(spark, tables_dir, "fiscal_docs"))
+    unusable.write.parquet(f"{scratch_dir(spark, 'product_sales')}/unusable")
+    return product_sales(lines)

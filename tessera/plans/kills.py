@@ -328,3 +328,36 @@ d AS (SELECT killed_by AS weapon, sqrt((x - vx) * (x - vx) + (y - vy) * (y - vy)
       WHERE vx IS NOT NULL AND vy IS NOT NULL AND NOT (x = 0 AND y = 0))
 SELECT weapon, CAST(count(*) AS BIGINT) AS kills, avg(dist) AS avg_distance, max(dist) AS max_distance FROM d GROUP BY 1
 """
+
+
+def player_kill_death(raw: DataFrame) -> DataFrame:
+    """Kills, deaths, matches and kills per death of every player named in the logs.
+
+    Each row goes once to its killer and once to its victim; where both are the same player, it is only
+    a death.  Rows are summed up per player and match first, so matches are counted exactly without
+    gathering them.  Header rows are left out; bad coordinates don't matter.
+    """
+    rows = raw.where(F.coalesce(F.col("killed_by") != "killed_by", F.lit(True)))
+    own = F.col("killer_name").eqNullSafe(F.col("victim_name"))
+    roles = F.array(
+        F.struct(F.col("killer_name").alias("player"), F.when(own, 0).otherwise(1).alias("kill"), F.lit(0).alias("death")),
+        F.struct(F.col("victim_name").alias("player"), F.lit(0).alias("kill"), F.lit(1).alias("death")),
+    )
+    named = rows.select("match_id", F.inline(roles)).where("player != ''")
+    per_match = named.groupBy("player", "match_id").agg(F.sum("kill").alias("kills"), F.sum("death").alias("deaths"))
+    players = per_match.groupBy("player").agg(F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths"), F.count("match_id").alias("matches"))
+    return players.withColumn("ratio", F.try_divide("kills", "deaths"))
+
+
+PLAYER_KILL_DEATH_SQL = """
+WITH k AS (SELECT * FROM kill_log WHERE killed_by IS DISTINCT FROM 'killed_by'),
+p AS (SELECT killer_name AS player, match_id, killer_name IS DISTINCT FROM victim_name AS kill, false AS death FROM k
+      UNION ALL SELECT victim_name, match_id, false, true FROM k)
+SELECT player, count(*) FILTER (WHERE kill) AS kills, count(*) FILTER (WHERE death) AS deaths, count(DISTINCT match_id) AS matches,
+       count(*) FILTER (WHERE kill) / nullif(count(*) FILTER (WHERE death), 0) AS ratio
+FROM p WHERE player <> '' GROUP BY player
+"""
+
+
+def run_player_kill_death(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_kill_death(kill_log(spark, tables_dir))
