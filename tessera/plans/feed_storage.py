@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.fiscal import documents
-from tessera.operators.snapshot import merge_into_snapshot, read_snapshot, upsert_latest, write_snapshot
+from tessera.operators.snapshot import merge_into_snapshot, read_snapshot
 from tessera.plans.fiscal import top_taxpayers
 from tessera.session import scratch_dir
 from tessera.sources.json_lines import CORRUPT, fiscal_doc_schema, is_malformed, json_table_ddl
@@ -123,15 +123,14 @@ SELECT f.format, t.inn, t.total FROM (VALUES ('text'), ('orc'), ('parquet')) f(f
 def merge_fiscal_snapshot(
     spark: SparkSession, base: DataFrame, updates: DataFrame, root: str, repeats: int = 2
 ) -> DataFrame:
-    """Write ``base`` as snapshot version 0, then merge ``updates`` ``repeats`` times.
+    """Write ``base`` as the first snapshot, then merge ``updates`` ``repeats`` times.
 
     Each merge keeps, per ``document_id``, the delivery with the greatest
     ``received_ms``; repeating a merge changes nothing.  Returns the newest
     snapshot.
     """
     keys, version_cols = ["document_id"], ["received_ms"]
-    write_snapshot(upsert_latest(None, stored_documents(base), keys, version_cols), root, 0)
-    version = 0
+    version = merge_into_snapshot(spark, root, stored_documents(base), keys, version_cols)
     for _ in range(repeats):
         version = merge_into_snapshot(spark, root, stored_documents(updates), keys, version_cols)
     return read_snapshot(spark, root, version)

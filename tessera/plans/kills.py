@@ -38,9 +38,16 @@ def kill_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kill_log")
 
 
-def read_kill_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read raw kill-log CSV files (headers included) as one all-text input with a unique ``line_id``."""
-    return read_positional_csv(spark, paths, KILL_LOG_FIELDS).withColumn("line_id", F.monotonically_increasing_id())
+def read_kill_csv(spark: SparkSession, paths: str | list[str], numbered: bool = False, line_breaks: bool = False) -> DataFrame:
+    """Read raw kill-log CSV files (headers included) as one all-text input with a unique ``line_id``.
+
+    Lines of ``numbered`` files bring their own id as an extra last field.  ``line_breaks`` allows
+    line breaks inside quoted fields.
+    """
+    if numbered:
+        rows = read_positional_csv(spark, paths, [*KILL_LOG_FIELDS, "line_id"], line_breaks)
+        return rows.withColumn("line_id", F.col("line_id").try_cast("bigint"))
+    return read_positional_csv(spark, paths, KILL_LOG_FIELDS, line_breaks).withColumn("line_id", F.monotonically_increasing_id())
 
 
 def parse_kills(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

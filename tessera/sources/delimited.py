@@ -74,19 +74,25 @@ def read_tab_lines(spark: SparkSession, paths: str | Sequence[str], schema: str
 
 
 def read_positional_csv(
-    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], line_breaks: bool = False
 ) -> DataFrame:
     """Read CSV files as all-string columns named by position; no header handling.
 
     Several paths are read as one input.  Header lines stay as rows and are
     rejected later by the typed checks, exactly like malformed lines.  An
-    empty unquoted field is null, as is one missing from a short line.
+    empty unquoted field is null, as is one missing from a short line; an empty
+    quoted one is empty text.  Quotes inside a quoted field are doubled, and
+    backslashes are ordinary text.  With ``line_breaks`` quoted fields may hold line
+    breaks, and lines end in a line feed; each file is then read by one task, so large
+    inputs should be many files.
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
+    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    if line_breaks:  # a named separator keeps the reader from turning carriage returns into line feeds
+        reader = reader.option("multiLine", "true").option("lineSep", "\n")
     return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", NO_NULL_MARKER)
+        reader.option("nullValue", NO_NULL_MARKER)
+        .option("escape", '"')
         .csv(list(paths) if not isinstance(paths, str) else paths)
     )
 

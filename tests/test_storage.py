@@ -1,11 +1,13 @@
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.snapshot import latest_version, merge_into_snapshot, read_snapshot
-from tessera.plans import feed_storage
+from tessera.plans import feed_storage, kills
 from tessera.session import scratch_dir
+from tessera.sources.delimited import write_delimited
 
 
 def _write_lines(spark, lines, folder):
@@ -50,6 +52,45 @@ def test_snapshot_merge_keeps_latest_and_is_repeatable(spark):
     assert rows(first) == rows(second) == [(1, "a2", 20), (2, "b", 10), (3, "c", 5)]
 
 
+def test_merge_rewrites_only_the_buckets_it_touches(spark):
+    root = scratch_dir(spark, "snapshot-buckets")
+    base = spark.range(200).selectExpr("id AS k", "'old' AS v", "1L AS ver")
+    merge_into_snapshot(spark, root, base, ["k"], ["ver"], buckets=16)
+    before = read_snapshot(spark, root, 0)
+    update = spark.createDataFrame([(7, "new", 2), (1000, "more", 2)], "k bigint, v string, ver bigint")
+    after = read_snapshot(spark, root, merge_into_snapshot(spark, root, update, ["k"], ["ver"]))
+    assert {r.k: r.v for r in after.collect()} == {**{k: "old" for k in range(200)}, 7: "new", 1000: "more"}
+    old, new = set(before.inputFiles()), set(after.inputFiles())
+    assert 14 <= len(old & new) < len(old) and 1 <= len(new - old) <= 2
+    assert before.where("v = 'old'").count() == 200  # the earlier version is still whole
+
+
+def test_failed_merge_leaves_the_current_version(spark):
+    root = scratch_dir(spark, "snapshot-failure")
+    row = spark.createDataFrame([(1, "a", 1)], "k bigint, v string, ver bigint")
+    merge_into_snapshot(spark, root, row.limit(0), ["k"], ["ver"], buckets=4)
+    assert read_snapshot(spark, root, 0).collect() == []
+    merge_into_snapshot(spark, root, row, ["k"], ["ver"])
+    broken = row.withColumn("v", F.when(F.col("ver") == 1, F.raise_error(F.lit("broken update"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="broken update"):
+        merge_into_snapshot(spark, root, broken, ["k"], ["ver"])
+    assert latest_version(spark, root) == 1
+    assert [tuple(r) for r in read_snapshot(spark, root, 1).collect()] == [(1, "a", 1)]
+    assert merge_into_snapshot(spark, root, row.withColumn("ver", F.lit(5).cast("bigint")), ["k"], ["ver"]) == 2
+
+
+def test_csv_values_read_back_as_they_were(spark):
+    # Made-up values that CSV files are easily written or read wrongly with.
+    values = [None, "", " ", '"', '""', "\\", 'a\\"b', "a,b", "line\nbreak", "cr\r\nlf", "\r", "tab\t", " edges ", "#x", "é", "\\N", "null", "end\\"]
+    n = len(kills.KILL_LOG_FIELDS)
+    rows = [(*[values[(i + k) % len(values)] for k in range(n)], i) for i in range(len(values))]
+    columns = [*kills.KILL_LOG_FIELDS, "line_id"]
+    path = f"{scratch_dir(spark, 'csv-values')}/csv"
+    write_delimited(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns[:-1]) + ", line_id bigint").repartition(5), path, sep=",")
+    got = kills.read_kill_csv(spark, path, numbered=True, line_breaks=True).select(*columns).collect()
+    assert sorted((tuple(r) for r in got), key=lambda r: r[-1]) == rows
+
+
 def test_format_copies_agree(spark, sf01):
     work = scratch_dir(spark, "formats-test")
     database = feed_storage.create_database(spark, f"{work}/warehouse", f"fmt_{uuid.uuid4().hex[:8]}")

@@ -141,3 +141,22 @@ def test_republishing_a_batch_replaces_its_messages(spark, work):
     write_topics(spark.createDataFrame([(1, "seg_a", "3")], "batch_no int, topic string, value string"), f"{work}/topics")
     got = sorted(tuple(r) for r in read_topics(spark, f"{work}/topics").select("batch_no", "topic", "value").collect())
     assert got == [(0, "seg_a", "1"), (0, "seg_b", "2"), (1, "seg_a", "3")]
+
+
+def test_a_running_stream_takes_in_files_that_arrive_later(spark, tmp_path):
+    from tessera.streaming.files import start_running, write_per_epoch
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.txt").write_text("a\nb\n")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    lines = spark.readStream.text(str(tmp_path / "in"))
+    writer = lines.writeStream.foreachBatch(write_per_epoch(str(tmp_path / "out")))
+    query = start_running(spark, writer, str(tmp_path / "state"), "1 second")
+    try:
+        assert query.isActive and spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b"]
+        (tmp_path / "in" / "2.txt").write_text("c\n")
+        query.processAllAvailable()
+        assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
+    finally:
+        query.stop()
