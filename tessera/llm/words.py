@@ -54,10 +54,10 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[limits[0] : limits[-1]], limits - limits[0]
 
 
-def bounded(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ROWS_BYTES of text (the column of that number), or of one longer text."""
+def bounded(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = ROWS_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text (the column of that number), or of one longer text."""
     for batch in batches:
-        block = text_buffer(batch.column(text))[1][:-1] // ROWS_BYTES
+        block = text_buffer(batch.column(text))[1][:-1] // size
         starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
