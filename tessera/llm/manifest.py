@@ -129,11 +129,12 @@ def build_manifest(leaves: DataFrame, levels: int = LEVELS) -> DataFrame:
         F.first("source").alias("source"), F.first("size").alias("size"),
         F.array_sort(F.collect_list(F.struct("place", "doc_id", "leaf", "received"))).alias("documents"),
     )
-    nodes, height = F.col("documents.leaf"), F.lit(0)
+    blocks = blocks.withColumns({"nodes": F.col("documents.leaf"), "height": F.lit(0)})
     for level in range(levels):  # a level exists where the source has several nodes below it
         more = F.col("size") > FANOUT**level
-        nodes, height = F.when(more, _raise_nodes(nodes)).otherwise(nodes), height + more.cast("int")
-    blocks = blocks.withColumn("node", nodes[0]).withColumn("height", height).withColumn("members", F.ceil(F.col("size") / size)).checkpoint()
+        raised = F.when(more, _raise_nodes(F.col("nodes"))).otherwise(F.col("nodes"))
+        blocks = blocks.withColumns({"nodes": raised, "height": F.col("height") + more.cast("int")})
+    blocks = blocks.withColumn("node", F.col("nodes")[0]).withColumn("members", F.ceil(F.col("size") / size)).drop("nodes").checkpoint()
     largest, n_trees = trees.agg(F.coalesce(F.max("size"), F.lit(0)), F.count("*")).first()
     within = _exchange(blocks.select("tree", "member", "members", "node"), -(-largest // size)).checkpoint()
     # The sources' roots are exchanged in the same way, one member per source.
