@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled_pages import labelled_pages
+from tessera.llm.words import bounded
 from tessera.sources.tables import read_table
 
 # Text inside these never shows as prose.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|svg|iframe"
+# A tag's attributes, whose quoted values may hold ">".
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?:[\s/][^>]*)?/>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<svg(?:[\s/]{_REST})?(?<=/)>|<({_HIDDEN})(?=[\s/>]){_REST}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_REST})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
@@ -43,11 +46,19 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked, at, in_link = 0, 0, 0
-    context: tuple[str, ...] = ()
+    around: dict[str, int] = {}  # names of the open elements, outermost first, and how many have each
 
     def take() -> tuple[str, tuple[str, ...], float] | None:
         text = " ".join(html.unescape("".join(parts)).split())
-        return (text, context, min(1.0, linked / len(text))) if text else None
+        return (text, tuple(around), min(1.0, linked / len(text))) if text else None
+
+    def leave() -> str:
+        name, names = stack.pop()
+        for x in names:
+            around[x] -= 1
+            if not around[x]:
+                del around[x]
+        return name
 
     for tag in _MARKUP.finditer(page):
         if tag.start() > at:
@@ -66,15 +77,16 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
         if name in _VOID:
             continue
         if tag[2]:
-            if any(open_ == name for open_, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while name in around:
+                if leave() == name:
+                    break
         else:
             if stack and stack[-1][0] in _CLOSED_BY.get(name, ()):
-                stack.pop()
+                leave()
             words = " ".join("".join(m) for m in _NAMES.findall(tag[4])).lower() if tag[4] else ""
             stack.append((name, (name, *(f".{w}" for w in re.findall(r"[a-z]+", words)))))
-        context = tuple(dict.fromkeys(x for _, names in stack for x in names))
+            for x in stack[-1][1]:
+                around[x] = around.get(x, 0) + 1
     parts.append(page[at:])
     if done := take():
         yield done
@@ -167,13 +179,16 @@ def main_text(page: str | None, model: PageModel) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch], model: PageModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, 2):
         texts = [main_text(page, model) for page in batch.column(2).to_pylist()]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
-    """(page_id, url, text, n_chars) of ``pages`` (page_id, url, html); a null page has an empty text."""
+    """(page_id, url, text, n_chars) of ``pages`` (page_id, url, html); a null page has an empty text.
+
+    Rows are judged one by one, also where they repeat a page_id.
+    """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     rows = pages.mapInArrow(partial(_extract, model=model or trained_model()), "page_id long, url string, text string")
     return rows.withColumn("n_chars", F.length("text").cast("long"))
