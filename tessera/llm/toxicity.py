@@ -110,9 +110,13 @@ def find_passages(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int,
             hit = model.features[k] == hashes[near]
             best[near[hit]] = np.maximum(best[near[hit]], model.scores[k[hit]])
     places = np.flatnonzero(best > 0)
-    # A word that a text repeats is evidence once.
-    owner = np.searchsorted(limits, places, side="right").astype(np.uint64)
-    places = places[np.sort(np.unique(mix(kinds[0][places] + owner), return_index=True)[1])]
+    # A repeated word is new evidence only once the drift since it last stood has used up its
+    # score.  So a passage counts each time it stands, and a common word never adds up.
+    word = mix(kinds[0][places] + np.searchsorted(limits, places, side="right").astype(np.uint64))
+    order = np.argsort(word, kind="stable")
+    again = np.concatenate([[False], word[order][1:] == word[order][:-1]])[: len(order)]
+    gap = np.diff(places[order], prepend=0)
+    places = places[np.sort(order[~again | (gap * model.drift >= best[places[order]])])]
     scores = best[places].tolist()
     cuts = np.searchsorted(places, limits)
     for a, b, start, end in zip(cuts[:-1], cuts[1:], limits[:-1], limits[1:]):
@@ -207,6 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, passages) of ``docs`` (doc_id, text).
 
+    Rows are judged one by one, also where they repeat a doc_id.
     ``score`` is the probability that a document is toxic, from 0 to 1; a null or empty text
     has the lowest.  ``passages`` lists the significant segments by word numbers.
     """
