@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.words import bounded
 from tessera.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "key", "token")
@@ -41,7 +42,8 @@ _BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
 _BASE64_LINES = re.compile(rf"(?:(?<!\\)|(?![nr]))[A-Za-z0-9+/]{{40,}}(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
 _BREAKS = re.compile(_BREAK)
 _HEX_BYTES = re.compile(r"[0-9A-Fa-f]{64,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Three or more runs joined by full stops, which may hold signed tokens.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]*+){2,}+")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -62,20 +64,30 @@ def _der_end(data: bytes, at: int, end: int) -> int | None:
 
 
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are an OpenSSH private key, or a DER sequence of two or more values that fill it."""
+    """Whether the bytes are a private key: OpenSSH's, or a DER sequence with the values of one of the usual kinds.
+
+    That is a version number, then either at least five numbers (RSA and DSA), or an algorithm
+    and the key's bytes (PKCS #8), or the key's bytes (elliptic curves).  All lengths must fit.  Public
+    keys and certificates have no version number in front.
+    """
     if data.startswith(b"openssh-key-v1\x00"):
         return True
     if len(data) < 24 or data[0] != 0x30 or _der_end(data, 0, len(data)) != len(data):
         return False
-    at, values = 2 + (data[1] - 0x80 if data[1] > 0x80 else 0), 0
-    while at < len(data):
-        if data[at] not in (0x02, 0x03, 0x04, 0x05, 0x06, 0x30, 0x31, 0xA0, 0xA1):
-            return False
+    at, kinds = 2 + (data[1] - 0x80 if data[1] > 0x80 else 0), []
+    version = data[at : at + 3] in (b"\x02\x01\x00", b"\x02\x01\x01")
+    while version and at < len(data):
+        kinds.append(data[at])
+        if data[at] == 0x30 and kinds == [0x02, 0x30]:  # the algorithm starts with its name
+            name = at + 2 + (data[at + 1] - 0x80 if data[at + 1] > 0x80 else 0)
+            if data[name : name + 1] != b"\x06":
+                return False
         at = _der_end(data, at, len(data))
         if at is None:
             return False
-        values += 1
-    return values >= 2
+    numbers = len(kinds) >= 6 and set(kinds) == {0x02}
+    key = kinds[1:3] == [0x30, 0x04] or kinds[1:2] == [0x04]
+    return version and (numbers or key and set(kinds[2:]) <= {0x04, 0xA0, 0xA1})
 
 
 def _key_digits(digits: str) -> int | None:
@@ -121,6 +133,20 @@ def _is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and "alg" in header
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Where signed tokens start and end: a header, a body and a signature, which may be empty."""
+    for m in _DOTTED.finditer(text):
+        runs, at, n = m[0].split("."), m.start(), 0
+        while n + 2 < len(runs):
+            head = runs[n].find("eyJ")
+            length = len(runs[n]) + len(runs[n + 1]) + len(runs[n + 2]) + 2
+            if head >= 0 and runs[n + 1] and _is_signed_token(runs[n][head:]):
+                yield at + head, at + length
+                at, n = at + length + 1, n + 3
+            else:
+                at, n = at + len(runs[n]) + 1, n + 1
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in code points, by start and then kind; kinds may overlap."""
     found = []
@@ -135,7 +161,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if end and is_key(data[:end]):
             found.append(("key", m.start(), m.start() + 2 * end))
     if "eyJ" in text:
-        found += [("token", *m.span()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
+        found += [("token", *span) for span in _signed_tokens(text)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
@@ -151,7 +177,7 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    for batch in batches:
+    for batch in bounded(batches):
         texts = [t or "" for t in batch.column("text").to_pylist()]
         spans = [find_secrets(t) for t in texts]
         clean = [redact(t, s) if s else t for t, s in zip(texts, spans)]
@@ -162,7 +188,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id, spans and redacted, the text with every secret replaced by its kind.
 
-    A null text is empty.  Each row is judged by itself, in the task that reads it.
+    A null text is empty.  Each row is judged by itself, in the task that reads it, also where rows repeat a doc_id.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     return docs.mapInArrow(_scan, f"doc_id long, spans {SPANS}, redacted string")
