@@ -9,6 +9,7 @@ A word is a run of characters other than the ASCII white space 0x09-0x0D and
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +46,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and Python have freed back to the system, where its C library can.
+
+    Spark keeps its Python workers between tasks and stages; without this, each holds on to the most it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and each text's limits; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -61,6 +73,7 @@ def bounded(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = ROWS_B
         starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
         for a, b in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(a, b - a)
+        release_memory()
 
 
 def _pieces(data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int]]:
