@@ -17,7 +17,6 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,13 +193,17 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(_scan, f"doc_id long, spans {SPANS}, redacted string")
 
 
-def _redact_all(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: redact(t, spans) if (spans := find_secrets(t)) else t, na_action="ignore")
+def _redact_all(texts: pa.Array) -> pa.Array:
+    parts = []
+    for batch in bounded(iter([pa.record_batch([texts], names=["text"])]), 0):
+        part = [redact(t, spans) if t and (spans := find_secrets(t)) else t for t in batch.column(0).to_pylist()]
+        parts.append(pa.array(part, pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def redacted(text: str = "text") -> Column:
     """A text column with every secret replaced by its kind; null stays null."""
-    return F.pandas_udf(_redact_all, "string")(text)
+    return F.arrow_udf(_redact_all, "string")(text)
 
 
 def _listed(spans: str) -> str:

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -222,12 +221,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_score(model: ToxicityModel) -> Callable[[str], Column]:
     """A function that turns a text column into its toxicity score, for filters that keep other columns."""
 
-    def score(texts: pd.Series) -> pd.Series:
-        rows = pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
+    def score(texts: pa.Array) -> pa.Array:
+        rows = pa.record_batch([texts], names=["text"])
         found = (x for part in bounded(iter([rows]), 0) for x in find_passages(part.column(0), model))
-        return pd.Series([_probability(_evidence(words, passages, model), model) for words, passages in found], dtype=float)
+        return pa.array([_probability(_evidence(words, passages, model), model) for words, passages in found], pa.float64())
 
-    return F.pandas_udf(score, "double")
+    return F.arrow_udf(score, "double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
