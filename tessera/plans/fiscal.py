@@ -35,8 +35,9 @@ from tessera.functions.fiscal import (
     utc_ms_of_day,
 )
 from tessera.operators.ordered import with_carried, with_neighbour
-from tessera.operators.topk import top_k
-from tessera.session import scratch_dir
+from tessera.operators.pairs import shared_member_counts
+from tessera.operators.topk import top_k, top_k_per_group
+from tessera.session import checkpoint_root, scratch_dir
 from tessera.sources.tables import read_table
 
 SHIFT_EVENTS = [RECEIPT, OPEN_SHIFT, CLOSE_SHIFT]
@@ -763,3 +764,32 @@ def run_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, unusable = receipt_lines(read_table(spark, tables_dir, "fiscal_docs"))
     unusable.write.parquet(f"{scratch_dir(spark, 'product_sales')}/unusable")
     return product_sales(lines)
+
+
+def products_bought_together(lines: DataFrame, k: int = 10) -> DataFrame:
+    """For every product, the ``k`` others that stand on most of its receipts, from :func:`receipt_lines`.
+
+    ``receipts`` list both products, ``share`` is their part of all receipts that list ``product``.  A
+    receipt counts once for a pair; ties go to the name that comes first.  A receipt with very many
+    products has its pairs counted block by block.
+    """
+    checkpoint_root(lines.sparkSession)
+    listed = lines.select("document_id", F.inline("items")).select("name", "document_id").distinct().checkpoint()
+    pairs = shared_member_counts(listed, owner="name", member="document_id")
+    sides = [F.struct(F.col(a).alias("product"), F.col(b).alias("other_product"), F.col("n").alias("receipts")) for a, b in (("owner1", "owner2"), ("owner2", "owner1"))]
+    best = top_k_per_group(pairs.select(F.inline(F.array(*sides))), ["product"], [F.col("receipts").desc(), F.col("other_product").asc()], k)
+    total = listed.groupBy(F.col("name").alias("product")).agg(F.count("*").alias("total"))
+    return best.join(total, "product").select("product", "rank", "other_product", "receipts", (F.col("receipts") / F.col("total")).alias("share"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = PRODUCT_SALES_SQL.rpartition("SELECT name, count")[0].rstrip() + """,
+g AS (SELECT DISTINCT document_id, name FROM v WHERE document_id NOT IN (SELECT document_id FROM b)),
+p AS (SELECT x.name AS product, y.name AS other_product, count(*) AS receipts FROM g x JOIN g y USING (document_id) WHERE x.name <> y.name GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY receipts DESC, other_product) AS rank FROM p)
+SELECT product, CAST(rank AS INTEGER) AS rank, other_product, receipts, receipts / (SELECT count(*) FROM g WHERE name = product) AS share
+FROM r WHERE rank <= 10
+"""
+
+
+def run_products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_bought_together(receipt_lines(read_table(spark, tables_dir, "fiscal_docs"))[0])
