@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.bfs import breadth_first, clean_edges
+from tessera.operators.components import connected, strongly_connected
 from tessera.operators.pagerank import page_ranks
 from tessera.operators.pairs import two_step_counts
 from tessera.operators.topk import top_k_per_group
@@ -27,6 +28,11 @@ def follow_edges(rows: DataFrame) -> DataFrame:
     return clean_edges(rows, src="follower_id", dst="user_id")
 
 
+def accounts(rows: DataFrame) -> DataFrame:
+    """Every account that the graph names, as ``vertex``."""
+    return rows.select(F.explode(F.array("user_id", "follower_id")).alias("vertex")).where("vertex is not null").distinct()
+
+
 def shortest_path(
     spark: SparkSession, rows: DataFrame, source: int = 12, target: int = 34, max_hops: int = 51
 ) -> DataFrame:
@@ -139,8 +145,7 @@ def follower_pagerank(rows: DataFrame, damping: float = 0.85, tolerance: float =
     Accounts pass their rank on to those they follow; accounts that follow nobody pass it on to
     everybody.  Repeated follows count once and self-follows not at all.
     """
-    accounts = rows.select(F.explode(F.array("user_id", "follower_id")).alias("vertex")).where("vertex is not null").distinct()
-    return page_ranks(accounts, follow_edges(rows), damping, tolerance).withColumnRenamed("vertex", "account_id")
+    return page_ranks(accounts(rows), follow_edges(rows), damping, tolerance).withColumnRenamed("vertex", "account_id")
 
 
 def run_follower_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +179,22 @@ def run_follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return follow_suggestions(follows(spark, tables_dir))
 
 
+def follower_components(rows: DataFrame) -> DataFrame:
+    """For every account its island and its circle, each named by its smallest account.
+
+    Follows in any direction join the accounts of an island; those of a circle can all reach one
+    another along follows in their own direction.  An account alone is its own island or circle.
+    """
+    everybody, edges = accounts(rows), follow_edges(rows)
+    islands = connected(everybody, edges).withColumnsRenamed({"component": "island_id"})
+    circles = strongly_connected(everybody, edges).withColumnsRenamed({"component": "circle_id"})
+    return islands.join(circles, "vertex").select(F.col("vertex").alias("account_id"), "island_id", "circle_id")
+
+
+def run_follower_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follower_components(follows(spark, tables_dir))
+
+
 FOLLOW_TSV_SCHEMA = "user_id bigint, follower_id bigint"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import parse_decimal
 from tessera.operators.quarantine import split_rejects
+from tessera.operators.ratings import strengths
 from tessera.operators.snapshot import merge_into_snapshot, read_snapshot
 from tessera.operators.topk import top_k_per_group
 from tessera.session import scratch_dir
@@ -368,3 +369,18 @@ FROM p WHERE player <> '' GROUP BY player
 
 def run_player_kill_death(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_kill_death(kill_log(spark, tables_dir))
+
+
+def player_skill_ratings(raw: DataFrame) -> DataFrame:
+    """Strength of every player who killed another or was killed by one, judged by whom they beat.
+
+    A strength of 1 is average; see :mod:`tessera.operators.ratings`.  Header rows and deaths without
+    another player are left out; bad coordinates don't matter and repeated events count each time.
+    """
+    rows = raw.where(F.coalesce(F.col("killed_by") != "killed_by", F.lit(True)))
+    duels = rows.select(F.col("killer_name").alias("winner"), F.col("victim_name").alias("loser"))
+    return strengths(duels.where("winner != '' and loser != '' and winner != loser"))
+
+
+def run_player_skill_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_skill_ratings(kill_log(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Target size of one shuffle partition and one file split; large enough to keep task
@@ -90,3 +90,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/tessera/{label}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the checkpoint root and read back.
+
+    For loops: unlike a checkpoint, the new plan keeps nothing of what Spark inferred about the old
+    one, which would grow with every turn, and it knows its size, so that a small table is broadcast.
+    """
+    path = scratch_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
