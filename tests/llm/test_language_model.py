@@ -6,12 +6,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tessera.llm import language_model
-from tessera.llm.language_model import CLASSES, END, START, good_turing, score_texts
-from tessera.llm.words import hash_words, text_buffer
+from tessera.llm.language_model import good_turing, score_texts
 
 WORD = re.compile(r"[^ \t\n\x0b\f\r]+")
 
@@ -20,20 +18,14 @@ def words_of(text):
     return [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
 
 
-def history_class(word):
-    value = START if word == "<start>" else END if word == "<end>" else hash_words(*text_buffer(pa.array([word])))[0][0]
-    return int(value >> np.uint64(40)) % CLASSES
-
-
 def in_memory(docs):
     """(n_tokens, n_known, base, score) per text, after checking that each history's probabilities add up to 1."""
     texts = [(["<start>", *words_of(t), "<end>"], train) for _, t, train in docs]
-    classes = {w: history_class(w) for ws, _ in texts for w in ws}
     words, pairs = Counter(), defaultdict(Counter)
     for ws, train in texts:
         for h, w in zip(ws, ws[1:]) if train else ():
             words[w] += 1
-            pairs[classes[h]][w] += 1
+            pairs[h][w] += 1
     seen = lambda counts: np.array([sum(c == r for c in counts) for r in range(1, 7)])
     low_words, low_pairs = good_turing(seen(words.values())), good_turing(seen([c for p in pairs.values() for c in p.values()]))
     less = lambda c, low: low[c] if c <= 5 else c - 0.1
@@ -55,7 +47,7 @@ def in_memory(docs):
     for ws, _ in texts:
         known = sum(words[w] > 0 for w in ws[1:])
         base = sum(math.log10((words[w] + 1) / (n + len(words) + 1)) for w in ws[1:])
-        out.append((len(ws) - 1, known, base, sum(math.log10(probability(classes[h], w)) for h, w in zip(ws, ws[1:]))))
+        out.append((len(ws) - 1, known, base, sum(math.log10(probability(h, w)) for h, w in zip(ws, ws[1:]))))
     return out
 
 
@@ -93,3 +85,10 @@ def test_discounts_of_regular_counts():
     low = good_turing(np.array([1000, 300, 130, 70, 42, 27]))
     assert low[0] == 0 and all(low[r - 1] < low[r] < r for r in range(1, 6))
     assert list(good_turing(np.zeros(6))) == [0, 0.5, 1.5, 2.5, 3.5, 4.5]
+
+
+def test_every_word_is_a_history_of_its_own(spark):
+    # Made up for the test: 40,000 histories, each followed by one word of its own.
+    texts = [(i, f"h{i} w{i}", True) for i in range(40_000)] + [(-i, f"h1 w{i}", False) for i in range(2, 40_000)]
+    scores = score_texts(spark.createDataFrame(texts, "doc_id long, text string, train boolean"))[0]
+    assert scores.where("doc_id < 0").selectExpr("round(score, 6) AS s").distinct().count() == 1
