@@ -63,15 +63,17 @@ def shared_member_counts(
 
 
 def two_step_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """``start, end, n``: over how many vertices two edges lead from ``start`` to ``end``.
+    """``start, end, n, linked``: over how many vertices two edges lead from ``start`` to ``end``, and whether one does, too.
 
     ``edges`` are distinct ``src, dst`` pairs.  A vertex with ``i`` edges in and ``o`` out joins ``i * o``
-    paths, so its incoming and its outgoing edges are split into blocks that meet block by block.
-    Paths are counted within each task before they are sent on.
+    paths, so its incoming and its outgoing edges are split into blocks that meet block by block.  The outgoing
+    edges of a block are one list, which is sent to each start and takes far less room than a row for every
+    path.  A start's paths are counted in one place, or dealt out by their ends if it has more than
+    ``block_size`` edges itself.
     """
     ends = F.array(F.struct(F.col("dst").alias("via"), F.lit(1).alias("i"), F.lit(0).alias("o")), F.struct(F.col("src").alias("via"), F.lit(0).alias("i"), F.lit(1).alias("o")))
-    degrees = edges.select(F.inline(ends)).groupBy("via").agg(F.sum("i").alias("i"), F.sum("o").alias("o")).where("i > 0 and o > 0")
-    blocks = degrees.select("via", *[F.ceil(F.col(c) / block_size).cast("int").alias(c) for c in "io"])
+    degrees = edges.select(F.inline(ends)).groupBy("via").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
+    blocks = degrees.select("via", *[F.greatest(F.ceil(F.col(c) / block_size), F.lit(1)).cast("int").alias(c) for c in "io"])
     many = blocks.where("i > 1 or o > 1").select(F.col("via").alias("hub"), "i", "o")  # the rest have one block each way
 
     def blocked(via: str, other: str, own: str, across: str, name: str) -> DataFrame:
@@ -80,5 +82,15 @@ def two_step_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFr
         every = F.explode(F.sequence(F.lit(0), F.coalesce(across, F.lit(1)) - 1))
         return rows.select(F.col(via).alias("via"), F.col(other).alias(name), mine.alias(f"{own}_block"), every.alias(f"{across}_block"))
 
-    paths = blocked("dst", "src", "i", "o", "start").join(blocked("src", "dst", "o", "i", "end"), ["via", "i_block", "o_block"])
-    return paths.groupBy("start", "end").agg(F.count("*").alias("n"))
+    keys = ["via", "i_block", "o_block"]
+    lists = blocked("src", "dst", "o", "i", "end").groupBy(*keys).agg(F.collect_list("end").alias("ends"))
+    paths = blocked("dst", "src", "i", "o", "start").join(lists, keys).select("start", "ends", F.lit(1).alias("n"))
+    paths = paths.unionByName(edges.select(F.col("src").alias("start"), F.array("dst").alias("ends"), F.lit(0).alias("n")))
+
+    wide = many.where("o > 1").select("hub", F.col("o").alias("parts"))
+    whole = F.array(F.struct(F.lit(0).alias("part"), F.col("ends").alias("ends")))
+    dealt = F.transform("ends", lambda end: F.struct(F.pmod(F.xxhash64(end), F.col("parts")).cast("int").alias("part"), F.array(end).alias("ends")))
+    paths = paths.join(wide, F.col("start") == F.col("hub"), "left")
+    paths = paths.select("start", "n", F.inline(F.when(F.col("parts").isNull(), whole).otherwise(dealt))).repartition("start", "part")
+    counts = paths.select("start", "part", "n", F.explode("ends").alias("end")).groupBy("start", "part", "end")
+    return counts.agg(F.sum("n").alias("n"), (F.min("n") == 0).alias("linked")).where("n > 0").drop("part")

@@ -156,12 +156,8 @@ def follow_suggestions(rows: DataFrame, k: int = 10) -> DataFrame:
     """For every account, the ``k`` accounts it doesn't follow yet that most of those it follows do.
 
     ``n`` counts the followed accounts that follow the suggested one; ties go to the smaller id.
-    Existing follows join the path counts as marks, so one aggregate both counts and leaves them out.
     """
-    edges = follow_edges(rows)
-    paths = two_step_counts(edges).where("start != end").select("start", "end", "n", F.lit(0).alias("known"))
-    known = edges.select(F.col("src").alias("start"), F.col("dst").alias("end"), F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("known"))
-    found = paths.unionByName(known).groupBy("start", "end").agg(F.sum("n").alias("n"), F.max("known").alias("known")).where("known = 0")
+    found = two_step_counts(follow_edges(rows)).where("start != end and not linked")
     best = top_k_per_group(found, ["start"], [F.col("n").desc(), F.col("end").asc()], k)
     return best.select(F.col("start").alias("account_id"), "rank", F.col("end").alias("suggested_id"), "n")
 

@@ -176,6 +176,15 @@ def test_everybody_follows_one_account(spark):
     assert got == [(1, 35, 2), *((i, 18 + i, 1) for i in range(2, 11))]
 
 
+def test_paths_travel_as_lists(spark):
+    edges = spark.createDataFrame([(a, b) for a in range(40) for b in range(40)], "src bigint, dst bigint")
+    counts = two_step_counts(edges)
+    assert counts.where("n = 40 and linked").count() == 1600
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    sent = plan.index("RepartitionByExpression")
+    assert "explode(ends" in plan[:sent] and "explode(ends" not in plan[sent:]
+
+
 def test_steps_leave_placed_edges_where_they_are(spark):
     edges = spark.createDataFrame([(1, c) for c in range(50)] + [(c, 1) for c in range(2, 50)], "src bigint, dst bigint")
     placed = place_edges(edges, edges_per_part=7)
