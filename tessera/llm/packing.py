@@ -97,6 +97,8 @@ def _place(group: pa.Table, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _join(group: int, batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """The sequences of a group, from its pieces."""
+    encoder.cache_clear()  # all texts are encoded by now, and the words it remembers take much room
+    release_memory()
     pieces = pa.Table.from_batches(batches)
     sequence, offset = _place(pieces, capacity)
     order = np.lexsort((offset, sequence))
