@@ -42,5 +42,12 @@ def place_edges(edges: DataFrame, edges_per_part: int = EDGES_PER_PART) -> Place
     hubs = edges.groupBy(F.col("src").alias("hub")).agg(parts.alias("parts")).where("parts > 1").checkpoint()
     part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
     placed = edges.join(hubs, F.col("src") == F.col("hub"), "left").select("src", part.alias("part"), "dst")
-    # A fixed number of partitions, so that later joins find the layout they ask for.
-    return PlacedEdges(placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part").checkpoint(), hubs)
+    # A fixed number of partitions, so that later joins find the layout they ask for.  Only a plan that is
+    # fixed before it runs keeps its layout in the checkpoint.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "part").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return PlacedEdges(placed, hubs)

@@ -3,12 +3,12 @@ import inspect
 import conftest
 import pytest
 
-from tessera.plans import feed_storage, fiscal, friends, graph, kills, logs, roster, segments, text
+from tessera.plans import feed_storage, fiscal, friends, graph, kills, logs, registers, roster, segments, text, topics
 
 FORBIDDEN_NODES = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "MapInPandas"]
 RUNNERS = [
     (module.__name__.rsplit(".", 1)[-1] + "." + name, fn)
-    for module in (fiscal, feed_storage, text, logs, graph, friends, kills, roster, segments)
+    for module in (fiscal, feed_storage, text, logs, graph, friends, kills, roster, segments, registers, topics)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if name.startswith("run_") and fn.__module__ == module.__name__
 ]
