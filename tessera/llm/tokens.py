@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 # Distinct text units whose ids a task remembers; past it, the most used quarter stays.
 REMEMBERED = 600_000
@@ -18,6 +21,55 @@ TOGETHER = 1_000_000
 # A single space between two characters that aren't white space always starts a new
 # token (byte-level vocabularies keep it with the next word, the others drop it).
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_WHITE = [c for c in map(chr, range(0x3001)) if c.isspace() and c != " "]
+
+# Plain text: line feeds, printable ASCII and the accented letters of Latin-1.  All versions of
+# Unicode agree on their classes and lower case, and no normal form changes them.
+_PLAIN = re.compile("[\n -~À-ÖØ-öø-ÿ]+").fullmatch
+_ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
+_LETTERS, _SIGNS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-/:-@\[-`{-~]+"
+# How tokenizers cut text before their model encodes it, and the same for units of plain text that "\0" ends.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORDS = {"Regex": _ENDINGS + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+_RULES = [
+    (_BYTE_LEVEL | {"use_regex": True}, rf"{_ENDINGS}| ?{_LETTERS}| ?[0-9]+| ?{_SIGNS}|\s+(?![^\s\0])|\s+|\0"),
+    (
+        {"type": "Sequence", "pretokenizers": [
+            {"type": "Split", "pattern": _WORDS, "behavior": "Removed", "invert": True}, _BYTE_LEVEL | {"use_regex": False},
+        ]},
+        rf"{_ENDINGS}|{_LETTERS}|[0-9]|{_SIGNS}|\0",
+    ),
+]
+# Models know bytes as letters of their own; tabs part the pieces.
+_BYTES = {n: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(n))[0][0] for n in range(256)} | {9: " "}
+_LOWER = {"type": "Lowercase"}
+_WITHOUT_EFFECT = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+
+
+def _plain_cutter(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
+    """Cuts plain text into the pieces that the model of ``tokenizer`` encodes; none if its rules aren't known here."""
+    rules = json.loads(tokenizer.to_str())
+    steps = rules["normalizer"]
+    steps = steps["normalizers"] if steps and steps["type"] == "Sequence" else [steps] if steps else []
+    find = next((re.compile(own).findall for rule, own in _RULES if rule == rules["pre_tokenizer"]), None)
+    if not find or not all(t["special"] for t in rules["added_tokens"]) or rules["truncation"] or rules["post_processor"]:
+        return None
+    if len(tokenizer.model.tokenize(_BYTES[0])) != 1 or rules["model"].get("unk_token"):
+        return None  # the byte 0 could not tell where units end
+    if not steps:
+        return find
+    # White space only parts the pieces of the second rule, so that its kind has no effect there.
+    if rules["pre_tokenizer"] != _RULES[1][0] or not all(step in [_LOWER, *_WITHOUT_EFFECT] for step in steps):
+        return None
+    return (lambda text: find(text.lower())) if _LOWER in steps else find
+
+
+def _piece_encoder(tokenizer: Tokenizer) -> Tokenizer:
+    """The model of ``tokenizer`` alone, for pieces that white space parts."""
+    pieces = Tokenizer(tokenizer.model)
+    pieces.encode_special_tokens = True
+    pieces.pre_tokenizer = WhitespaceSplit()
+    return pieces
 
 
 class _Numbers(dict):
@@ -45,6 +97,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.cut_plain, self.pieces = _plain_cutter(self.tokenizer), _piece_encoder(self.tokenizer)
         self.number = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
         self.starts, self.counts, self.uses = np.zeros((3, 1 << 16), dtype=np.int64)
@@ -65,25 +118,39 @@ class TextEncoder:
         self.starts, self.counts, self.uses = np.zeros((3, max(1 << 16, 2 * len(kept))), dtype=np.int64)
         self.starts[: len(kept)], self.counts[: len(kept)], self.uses[: len(kept)] = ends - counts, counts, uses
 
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each unit's ids, and all ids in order."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return counts, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))
+
+    def _encode_plain(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain text: the library's model alone takes a fraction of the time of all its steps."""
+        pieces = "\t".join(self.cut_plain("\0".join([*units, ""]))).translate(_BYTES)
+        found = self.pieces.encode_batch_fast([pieces], add_special_tokens=False)[0].ids
+        ids = np.fromiter(found, np.uint32, len(found))
+        ends = np.flatnonzero(ids == ids[-1])  # no id of plain text holds the byte 0
+        return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+
     def _learn(self) -> None:
         units, self.number.new = self.number.new, []
-        total = len(self.number) - len(units)
-        for at in range(0, len(units), 10_000):
-            part = [u[1:] if u[0] == " " else " " + u for u in units[at : at + 10_000]]
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
-            first, total = total, total + len(part)
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while total > len(self.starts):
-                self.starts, self.counts, self.uses = (
-                    np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.counts, self.uses)
-                )
-            self.ids[self.used : self.used + len(flat)] = flat
-            self.starts[first:total] = self.used + np.cumsum(counts) - counts
-            self.counts[first:total] = counts
-            self.used += len(flat)
+        first = len(self.number) - len(units)
+        while len(self.number) > len(self.starts):
+            self.starts, self.counts, self.uses = (
+                np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.counts, self.uses)
+            )
+        # A single odd character takes a unit through all of the library's steps.
+        plain = np.fromiter((self.cut_plain is not None and _PLAIN(u) is not None for u in units), bool, len(units))
+        for encode, which in ((self._encode_plain, np.flatnonzero(plain)), (self._encode_units, np.flatnonzero(~plain))):
+            for at in range(0, len(which), 10_000):
+                part = which[at : at + 10_000]
+                counts, flat = encode([u[1:] if u[0] == " " else " " + u for u in map(units.__getitem__, part.tolist())])
+                while self.used + len(flat) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+                self.ids[self.used : self.used + len(flat)] = flat
+                self.starts[first + part] = self.used + np.cumsum(counts) - counts
+                self.counts[first + part] = counts
+                self.used += len(flat)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Each whole text's ids, as unsigned 32-bit integers; none for a null text."""
@@ -119,7 +186,9 @@ class TextEncoder:
     @staticmethod
     def _odd(text: str) -> bool:
         """Whether some space may stand beside other white space, or at an end."""
-        return "  " in text or text[0].isspace() or text[-1].isspace() or _BESIDE.search(text) is not None
+        if "  " in text or text[0].isspace() or text[-1].isspace():
+            return True
+        return any(c in text and (" " + c in text or c + " " in text) for c in _WHITE)
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -131,6 +200,3 @@ class TextEncoder:
 def encoder(path: str) -> TextEncoder:
     """The encoder of this Python process, which keeps what it has learned from task to task."""
     return TextEncoder(path)
-
-
-_BESIDE = re.compile(r" [^\S ]|[^\S ] ")
