@@ -28,7 +28,6 @@ GROUP_PIECES = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 PLACES = "array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>"
 SEQUENCES = f"sequence_id long, ids binary, pieces {PLACES}"
-PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, sequence_id long, offset long"
 # Sequences that are put together at once.
 TOGETHER = 500
 
@@ -138,7 +137,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     groups = max(1, round((docs.agg(F.sum(pieces)).first()[0] or 0) / GROUP_PIECES))
 
     def join(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _join(key[0].as_py(), batches, capacity)
+        yield from _join(key[0].as_py(), batches, capacity)
+        release_memory()  # the worker may wait for its next task for long
 
     rows = docs.mapInArrow(partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity), PIECES)
     # The checksum deals out rows that share a doc_id, or have none.
@@ -146,21 +146,6 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     return rows.groupBy("group").applyInArrow(join, SEQUENCES)
 
 
-def _split(batches: Iterator[pa.RecordBatch], keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TOGETHER):
-            part = batch.slice(at, TOGETHER)
-            rows = []
-            for sequence_id, ids, pieces in zip(*[c.to_pylist() for c in part.columns]):
-                for p in pieces:
-                    data = ids[4 * p["offset"] : 4 * (p["offset"] + p["length"])]
-                    kept = data if keep_ids else None
-                    rows.append((p["doc_id"], p["piece"], p["start"], p["length"], zlib.crc32(data), kept, sequence_id, p["offset"]))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-            names = [c.split()[0] for c in PLACED.split(", ")]
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
-
-
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 2048, keep_ids: bool = False
 ) -> DataFrame:
@@ -171,7 +156,10 @@ def pack_documents(
     """
     path = scratch_dir(docs.sparkSession, "sequences")
     pack_sequences(docs, tokenizer, end_id, capacity).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(SEQUENCES).parquet(path).mapInArrow(partial(_split, keep_ids=keep_ids), PLACED)
+    rows = docs.sparkSession.read.schema(SEQUENCES).parquet(path).select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    ids = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    kept = ids if keep_ids else F.lit(None).cast("binary")
+    return rows.select("p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), kept.alias("ids"), "sequence_id", "p.offset")
 
 
 def run_pack_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
