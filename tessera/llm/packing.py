@@ -46,7 +46,6 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capacit
                 rows.append((doc_id, piece, start, len(part), zlib.crc32(data), data))
         columns = list(zip(*rows)) if rows else [[]] * 6
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-        release_memory()
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -98,6 +98,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cut_plain, self.pieces = _plain_cutter(self.tokenizer), _piece_encoder(self.tokenizer)
+        self.lower = self.cut_plain is not None and self.cut_plain("A") == ["a"]
         self.number = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
         self.starts, self.counts, self.uses = np.zeros((3, 1 << 16), dtype=np.int64)
@@ -168,6 +169,8 @@ class TextEncoder:
         limits = [0]
         for text in texts:
             if text:
+                if self.lower and text.isascii():  # the tokenizer does so too; fewer units differ
+                    text = text.lower()
                 first = len(units)
                 units += self._cut(text) if self._odd(text) else text.split(" ")
                 units[first] = " " + units[first]
