@@ -10,6 +10,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
@@ -44,6 +45,12 @@ _RULES = [
 _BYTES = {n: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(n))[0][0] for n in range(256)} | {9: " "}
 _LOWER = {"type": "Lowercase"}
 _WITHOUT_EFFECT = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+# Bytes of plain text in UTF-8: white space and ends of texts, letters, digits, signs.
+_WHITE_BYTE, _LETTER, _DIGIT, _SIGN = range(4)
+_KINDS = np.array([
+    _WHITE_BYTE if n <= 32 else _LETTER if n > 127 or chr(n).isalpha() else _DIGIT if chr(n).isdigit() else _SIGN for n in range(256)
+], np.uint8)
+_LOWER_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def _plain_cutter(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
@@ -64,6 +71,29 @@ def _plain_cutter(tokenizer: Tokenizer) -> Callable[[str], list[str]] | None:
     return (lambda text: find(text.lower())) if _LOWER in steps else find
 
 
+def _cut_words(texts: list[str], lower: bool) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of plain texts by the second rule, and how many there are up to each text's end."""
+    data = np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8)
+    if lower:
+        data = _LOWER_BYTES[data]
+        data[1:][(data[:-1] == 0xC3) & (data[1:] != 0x9F)] |= 0x20  # the accented capitals; 0x9F is ß
+    kinds = _KINDS[data]
+    starts = kinds != _WHITE_BYTE
+    starts[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT)
+    # An apostrophe that starts a piece takes an ending such as 's or 'll with it.
+    at = np.flatnonzero(starts & (data == ord("'")))
+    at = at[kinds[at + 1] == _LETTER]
+    pairs = data[at + 1].astype(np.int64) << 8 | data[at + 2]
+    size = np.where(np.isin(data[at + 1], list(b"stmd")), 1, 2 * np.isin(pairs, [int.from_bytes(x) for x in (b"re", b"ve", b"ll")]))
+    at, size = at[size > 0], size[size > 0]
+    starts[at + 1] = False
+    starts[at + 1 + size] = kinds[at + 1 + size] != _WHITE_BYTE
+    limits = np.searchsorted(np.flatnonzero(starts), np.flatnonzero(data == 0))
+    kept = kinds != _WHITE_BYTE
+    data, offsets = data[kept], np.flatnonzero(np.append(starts[kept], True))
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)), limits
+
+
 def _piece_encoder(tokenizer: Tokenizer) -> Tokenizer:
     """The model of ``tokenizer`` alone, for pieces that white space parts."""
     pieces = Tokenizer(tokenizer.model)
@@ -91,6 +121,8 @@ class TextEncoder:
     the library once, and a text's ids are its units' ids in order.  The strings of
     special tokens count as ordinary text.  A unit is known by its characters after
     the space that starts it; a text's first unit has none and is known with one instead.
+    Where white space only parts tokens, the units of plain text are the pieces that the
+    tokenizer's model encodes, of which far fewer differ.
     """
 
     def __init__(self, path: str):
@@ -99,6 +131,7 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.cut_plain, self.pieces = _plain_cutter(self.tokenizer), _piece_encoder(self.tokenizer)
         self.lower = self.cut_plain is not None and self.cut_plain("A") == ["a"]
+        self.by_piece = self.cut_plain is not None and self.cut_plain(" a") == self.cut_plain("a")
         self.number = _Numbers()
         self.ids = np.zeros(1 << 20, dtype=np.uint32)
         self.starts, self.counts, self.uses = np.zeros((3, 1 << 16), dtype=np.int64)
@@ -165,8 +198,29 @@ class TextEncoder:
         yield from self._encode(group)
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if len(self.number) > REMEMBERED:
+            self._forget()
+        plain = [self.by_piece and _PLAIN(text) is not None for text in texts]
+        found = {
+            kind: self._look_up(*number([text for text, p in zip(texts, plain) if p == kind]))
+            for kind, number in ((True, self._number_pieces), (False, self._number_units)) if kind in plain
+        }
+        for kind in plain:
+            yield next(found[kind])
+
+    def _number_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all units of plain texts, and how many there are up to each text's end."""
+        pieces, limits = _cut_words(texts, self.lower)
+        pieces = pieces.dictionary_encode()
+        differ = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist takes ten times as long
+        known = np.fromiter(map(self.number.__getitem__, differ), np.int64, len(differ))
+        self._learn()
+        return known[pieces.indices.to_numpy()], limits
+
+    def _number_units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any texts."""
         units: list[str] = []
-        limits = [0]
+        limits = []
         for text in texts:
             if text:
                 if self.lower and text.isascii():  # the tokenizer does so too; fewer units differ
@@ -175,16 +229,19 @@ class TextEncoder:
                 units += self._cut(text) if self._odd(text) else text.split(" ")
                 units[first] = " " + units[first]
             limits.append(len(units))
-        if len(self.number) > REMEMBERED:
-            self._forget()
         known = np.fromiter(map(self.number.__getitem__, units), np.int64, len(units))
         self._learn()
+        return known, np.array(limits)
+
+    def _look_up(self, known: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids of each text, from the numbers of all units."""
         self.uses[: len(self.number)] += np.bincount(known, minlength=len(self.number))
         counts = self.counts[known]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[known] - ends[:-1], counts) + np.arange(ends[-1])]
+        limits = ends[np.concatenate([[0], limits])].tolist()
         for a, b in zip(limits[:-1], limits[1:]):
-            yield ids[ends[a] : ends[b]]
+            yield ids[a:b]
 
     @staticmethod
     def _odd(text: str) -> bool:
